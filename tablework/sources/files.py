@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,10 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str], whole_text: bool
     df = reader.text(paths if isinstance(paths, str) else list(paths))
     path = F.col("_metadata.file_path")
     if root is not None:
-        prefix = root.rstrip("/") + "/"
-        # Spark reports file URIs; strip the scheme so the prefix matches either form.
-        path = F.regexp_replace(path, r"^file:(//)?", "")
-        bare = prefix.split(":", 1)[1].lstrip("/") if prefix.startswith("file:") else prefix.lstrip("/")
-        path = F.when(F.ltrim(path, "/").startswith(bare),
-                      F.substring(F.ltrim(path, "/"), len(bare) + 1, 1 << 30)).otherwise(path)
+        # Spark reports local files as file: URIs; compare both sides without the scheme.
+        bare_root = re.sub(r"^file:/+", "/", root.rstrip("/")) + "/"
+        bare = F.regexp_replace(path, r"^file:/+", "/")
+        path = F.when(bare.startswith(bare_root),
+                      F.substring(bare, len(bare_root) + 1, 1 << 30)).otherwise(path)
     col_name = "text" if whole_text else "line"
     return df.select(path.alias("file_path"), F.col("value").alias(col_name))
