@@ -24,7 +24,7 @@ from tablework.session import new_scratch_dir, read_table
 log = logging.getLogger(__name__)
 
 HOLDOUT_MODULUS = 5
-HASHED_FEATURES = 1 << 16
+HASHED_FEATURES = 1 << 12
 GROUP_PREFIX_LEN = 38
 
 
@@ -55,7 +55,7 @@ def fit_group_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]]:
     tokens = RegexTokenizer(inputCol="title", outputCol="words", pattern=r"\W+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", predictionCol="prediction",
-                            family="multinomial", regParam=0.01, maxIter=100)
+                            family="multinomial", regParam=0.01, maxIter=15)
     model = Pipeline(stages=[tokens, tf, lr]).fit(indexer.transform(labelled))
     return model, list(indexer.labels)
 
