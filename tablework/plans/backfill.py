@@ -81,9 +81,13 @@ def tag_periods(spark: SparkSession, source: DataFrame, day: Column,
 
 
 def write_periods(df: DataFrame, target: str) -> None:
-    """Write partitioned by ``period_start``, replacing only the periods present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period_start").parquet(target))
+    """Write partitioned by ``period_start``, replacing only the periods present.
+
+    The rebalance hint gathers each period's rows into few files and lets adaptive
+    execution split a very large period over several tasks.
+    """
+    (df.hint("rebalance", "period_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period_start").parquet(target))
 
 
 def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _dt.date,
