@@ -96,7 +96,8 @@ def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _
     """Run ``aggregate`` for every period from ``start`` to ``end`` and write the result.
 
     ``aggregate`` receives the source rows tagged with ``period_start`` and must keep that
-    column (typically by grouping on it). Returns the whole target table. Running again,
+    column (typically by grouping on it). Returns the whole target table, columns in the
+    aggregate's order. Running again,
     or for a sub-range, replaces exactly those periods' partitions; a period with no
     output rows in a rerun keeps its earlier partition.
     """
@@ -107,7 +108,7 @@ def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _
     if "period_start" not in result.columns:
         raise ValueError("the aggregate must keep the period_start column")
     write_periods(result, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*result.columns)
 
 
 def dated_range_filter(text_col: str, spans: list[tuple[_dt.date, _dt.date]]) -> Column:
