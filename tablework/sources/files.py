@@ -21,14 +21,17 @@ _LOSSLESS_READ = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace":
 
 
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None,
-             delimiter: str = ",", header: bool = True) -> DataFrame:
+             delimiter: str = ",", header: bool = True, null_value: str | None = None) -> DataFrame:
     """Read delimited text with a header line.
 
     Without ``schema`` the column types are inferred from the values, which costs an
-    extra pass over the files; pass a schema for large inputs.
+    extra pass over the files; pass a schema for large inputs. Empty fields read as NULL
+    unless ``null_value`` names the text that marks NULL (as written by ``csv_sink``).
     """
     reader = spark.read.options(**_LOSSLESS_READ).option("sep", delimiter).option(
         "header", str(header).lower())
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -42,19 +45,25 @@ def csv_scan_many(spark: SparkSession, paths: dict[str, str], **options) -> dict
 
 
 def csv_sink(df: DataFrame, path: str, delimiter: str = ",", kind: str = "csv",
-             mode: str = "errorifexists", single_file: bool = False) -> None:
+             mode: str = "errorifexists", single_file: bool = False,
+             null_value: str | None = None) -> None:
     """Write delimited text with a header line.
 
     ``kind`` is ``csv`` or ``text`` (the same output); anything else is an error. The
     write is parallel, one file per partition; ``single_file`` gathers the rows into one
     task first and suits only small results. ``mode`` follows Spark's save modes, so an
     existing folder fails unless ``overwrite`` (or ``append``/``ignore``) is asked.
+    NULL is written as an empty field, which reads back as NULL like the empty text does;
+    give ``null_value`` (such as ``\\N``) to keep the two apart in a round trip.
     """
     if kind not in DELIMITED_TYPES:
         raise ValueError(f"unknown output type {kind!r}; expected one of {DELIMITED_TYPES}")
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).options(**_LOSSLESS_WRITE).option("sep", delimiter)
-     .option("header", "true").csv(path))
+    writer = out.write.mode(mode).options(**_LOSSLESS_WRITE).option("sep", delimiter).option(
+        "header", "true")
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
 
 
 def text_scan(spark: SparkSession, paths: str | Sequence[str], whole_text: bool = False,
@@ -65,10 +74,10 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str], whole_text: bool
     file gives no line. ``file_path`` is made relative to ``root`` when given. Each
     whole file is read by one task, so a single file must fit in task memory.
     """
-    reader = spark.read.option("wholetext", str(whole_text).lower())
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    df = reader.text(paths if isinstance(paths, str) else list(paths))
+    df = reader.text(paths if isinstance(paths, str) else list(paths), wholetext=whole_text)
     path = F.col("_metadata.file_path")
     if root is not None:
         # Spark reports local files as file: URIs; compare both sides without the scheme.
