@@ -22,7 +22,7 @@ _ADDITIVE = {"sum", "count", "count_values"}
 def format_share(x: Column, decimals: int = 3) -> Column:
     """A fraction as text with exactly ``decimals`` decimals, rounded half to even, with
     no thousands separator."""
-    return F.format_string(f"%.{decimals}f", F.bround(x, decimals))
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.bround(x, decimals)))
 
 
 def histogram_bucket(c: Column, lo: int, hi: int) -> Column:

@@ -305,17 +305,17 @@ def normalize_term(c) -> F.Column:
 
 
 def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per search term occurrence: (event_id, element position, term).
+    """One row per search term occurrence: (event_id, term).
 
-    Copies of a search event carry the same payloads, so (event_id, position) pairs are
-    de-duplicated after extracting the short term text rather than shuffling whole
-    events.
+    One row is kept per search event id first: the earliest delivery (its payloads
+    break ties), so every copy of an event counts once. The terms are then extracted from
+    that row's payload elements.
     """
-    ev = (_events(spark, tables_dir).where(F.col("event_type") == "search")
-          .select("event_id", F.posexplode("payloads").alias("pos", "p")))
-    terms = ev.select("event_id", "pos", normalize_term(json_string_field("p", "q")).alias("term"))
-    return terms.where(F.col("term").isNotNull() & (F.col("term") != "")).dropDuplicates(
-        ["event_id", "pos"])
+    searches = (_events(spark, tables_dir).where(F.col("event_type") == "search")
+                .groupBy("event_id").agg(F.min(F.struct("received_at", "payloads")).alias("m")))
+    elements = searches.select("event_id", F.explode("m.payloads").alias("p"))
+    terms = elements.select("event_id", normalize_term(json_string_field("p", "q")).alias("term"))
+    return terms.where(F.col("term").isNotNull() & (F.col("term") != ""))
 
 
 def search_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def search_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SEARCH_TERM_COUNTS_SQL = r"""
-WITH s AS (SELECT event_id, any_value(payloads) AS payloads FROM store_events
+WITH s AS (SELECT event_id, first(payloads ORDER BY received_at, payloads) AS payloads FROM store_events
            WHERE event_type = 'search' GROUP BY event_id),
 e AS (SELECT unnest(payloads) AS p FROM s),
 t AS (SELECT trim(regexp_replace(lower(json_extract_string(p, '$.q')), '\s+', ' ', 'g')) AS term
