@@ -145,3 +145,11 @@ def app_catalog_current(spark: SparkSession, tables_dir: str, table_root: str |
     table = CurrentTable(spark, root, keys=["app_id"], order=["updated_at"])
     return table.merge(_apps(spark, tables_dir))
 
+
+
+APP_CATALOG_CURRENT_SQL = """
+SELECT app_id, title, genre, seller_name, price, release_date, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY updated_at DESC, title DESC,
+           genre DESC NULLS LAST, seller_name DESC, price DESC NULLS LAST,
+           release_date DESC NULLS LAST) AS rn FROM apps) WHERE rn = 1
+"""

@@ -19,7 +19,7 @@ from tablework.functions.nested import explode_json, json_string_field, explode_
 from tablework.functions.text import split_camel_case, strip_newlines
 from tablework.operators import relational as rel
 from tablework.operators.stats import histogram
-from tablework.session import broadcast_if_bounded, read_table
+from tablework.session import broadcast_if_bounded, read_table, spread_small_input
 
 # Reference tables (storefronts, current catalog) are broadcast only below this many rows.
 DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
@@ -50,7 +50,7 @@ FROM store_events
 
 def payload_json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload element parsed into a struct whose fields are the union of all keys."""
-    ev = _events(spark, tables_dir).select("event_id", "app_id", "payloads")
+    ev = spread_small_input(_events(spark, tables_dir).select("event_id", "app_id", "payloads"))
     return explode_json(ev, "payloads", keep=["event_id", "app_id"])
 
 
@@ -366,8 +366,8 @@ GROUP BY 1, 2
 def shelf_position_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of impression positions per shelf: buckets 1..10 and overflow, counts and
     shares of the shelf's items."""
-    ev = (_events(spark, tables_dir).where(F.col("event_type") == "impression")
-          .select(F.explode("payloads").alias("p")))
+    ev = spread_small_input(_events(spark, tables_dir).where(F.col("event_type") == "impression")
+                            .select("payloads")).select(F.explode("payloads").alias("p"))
     v = F.try_parse_json("p")
     items = ev.select(F.when(F.col("p").rlike(r"^[ \t\r\n]*\{") & v.isNotNull(),
                              F.try_variant_get(v, "$.shelf", "string")).alias("shelf"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.text import (extract_blocks, grep_lines, is_alpha_word, is_alphabetical,
                                       marker_count, replace_many, tokens)
-from tablework.session import read_table, row_count_at_most
+from tablework.session import read_table, row_count_at_most, spread_small_input
 
 # Article markers and the literal an extracted block must contain.
 ARTICLE_START = "<article>"
@@ -29,7 +29,7 @@ MAX_RULES = 5_000
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_files")
+    return spread_small_input(read_table(spark, tables_dir, "text_files"))
 
 
 def load_rules(rules: DataFrame, rule_set: str) -> list[tuple[str, str]]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablework.functions.dates import filter_since_week_cutoff, filter_trailing_months
 from tablework.functions.text import clean_people
 from tablework.operators.relational import latest_per_key
+from tablework.operators.stats import count_by_category, count_by_month
 from tablework.session import new_scratch_dir, read_table
 from tablework.sources.current_table import CurrentTable
 
@@ -118,8 +119,8 @@ def ticket_six_month_by_month(spark: SparkSession, tables_dir: str,
     """The team's tickets created in the last ``months`` calendar months, per month number
     of the creation date (different years merge)."""
     recent = _recent_team_tickets(spark, tables_dir, as_of, months)
-    return (recent.groupBy(F.month("__created").alias("month"))
-            .agg(F.count(F.lit(1)).alias("tickets")))
+    counted = count_by_month(recent, "__created", name="month")
+    return counted.select(F.col("month").cast("int"), F.col("count").alias("tickets"))
 
 
 def ticket_counts_by_group(spark: SparkSession, tables_dir: str,
@@ -130,6 +131,14 @@ def ticket_counts_by_group(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("tickets")))
 
 
+def ticket_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team's current tickets with a last-modified date, per trimmed, case-folded state."""
+    current = team_tickets(current_tickets(_tickets(spark, tables_dir)))
+    states = current.select(F.lower(F.trim("state")).alias("state"), "modified_at")
+    return count_by_category(states, "state", "modified_at").select(
+        "state", F.col("count").alias("tickets"))
+
+
 # DuckDB statements of the ticket jobs, sharing the current-version rule.
 _CURRENT_SQL = """
 WITH cur AS (
@@ -169,6 +178,10 @@ SELECT month(CAST(created_at AS DATE))::INTEGER AS month, count(*) AS tickets FR
 WHERE CAST(created_at AS DATE) > DATE '2026-03-02' GROUP BY 1
 """
 
+TICKET_STATE_COUNTS_SQL = _CURRENT_SQL + """
+SELECT lower(trim(state)) AS state, count(modified_at) AS tickets FROM named GROUP BY 1
+"""
+
 TICKET_COUNTS_BY_GROUP_SQL = _CURRENT_SQL + """
 SELECT event_name AS Event, count(*) AS tickets FROM named
 WHERE CAST(created_at AS DATE) > DATE '2026-03-02' GROUP BY 1

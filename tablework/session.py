@@ -76,6 +76,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute rows round-robin when the input has fewer partitions than cores.
+
+    Meant before CPU-heavy per-row work (JSON parsing, long-text regexes). A large input
+    already has far more splits than there are cores and is returned unchanged, so the
+    extra shuffle only ever applies to small inputs, such as one file with one row group.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
