@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.plans.pipeline import run_pipeline
 from tablework.session import new_scratch_dir, table_path
 
-# Rows per country in the reference storefront table is fixed and small; the join side
+# The storefront lookup table is fixed and small; the join side
 # is broadcast only after this bound is proven.
 STOREFRONT_BROADCAST_MAX_ROWS = 100_000
 

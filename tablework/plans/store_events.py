@@ -1,4 +1,4 @@
-"""Reports over the daily store-event drop and its storefront reference table.
+"""Reports over the daily store-event drop and its storefront lookup table.
 
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``<name>.parquet``
 tables, and returns a lazy DataFrame. Filters on ``event_type`` and ``dt`` are plain
@@ -21,7 +21,7 @@ from tablework.operators import relational as rel
 from tablework.operators.stats import histogram
 from tablework.session import broadcast_if_bounded, read_table, spread_small_input
 
-# Reference tables (storefronts, current catalog) are broadcast only below this many rows.
+# Lookup tables (storefronts, current catalog) are broadcast only below this many rows.
 DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
 
 

@@ -48,6 +48,7 @@ def test_hm_parsing(spark):
 
 
 def test_explode_json_union_schema_and_malformed(spark):
+    # Payload texts made up for the test, one of them deliberately truncated.
     df = spark.createDataFrame([(1, ['{"k":1}', '{"z":"a","p":2.5}', '{"k":', "7"]), (2, []), (3, None)],
                                "id int, a array<string>")
     out = N.explode_json(df, "a", keep=["id"])
@@ -65,6 +66,7 @@ def test_explode_outer(spark):
 
 
 def test_json_object_checks(spark):
+    # Made-up JSON texts, some deliberately malformed.
     df = spark.createDataFrame([(['{"a":1}', ' {"b":[1]}'],), (['{"a":1}', "[1]"],), (["{bad"],),
                                 ([None],), ([],), (None,)], "a array<string>")
     assert [r[0] for r in df.select(N.all_json_objects("a")).collect()] == [True, False, False, False, True, True]

@@ -49,6 +49,7 @@ def test_partial_aggregation_before_shuffle(spark):
 def test_ticket_ids_sort_as_text(spark):
     t0 = dt.datetime(2026, 6, 1)
     schema = read_table(spark, data_dir("sf0.001"), "tickets").schema
+    # Two ticket versions made up for the test.
     rows = [(9, "nine", "Data Ops", "MR", "Analyze", t0, t0, 1, None, None, None),
             (10, "ten", " data ops ", "MR", "analyze ", t0, None, 2, "None", "", "None")]
     df = spark.createDataFrame(rows, schema)

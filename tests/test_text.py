@@ -100,6 +100,7 @@ def test_alphabetical_matches_python_model(spark, words):
 
 
 def test_clean_people(spark):
+    # Printed person objects and names made up for the test.
     def wrap(name):
         return None if name is None else "<Person id=1234567 " + name + ">"
     rows = [(wrap("a"), wrap("b")), (None, wrap("b")), (wrap("a"), wrap("a")), (None, None),
