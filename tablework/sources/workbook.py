@@ -12,7 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -103,7 +103,7 @@ def workbook_schema(columns: Sequence[str]) -> StructType:
                       + [StructField(c, StringType()) for c in columns])
 
 
-def _decode_batches(columns: Sequence[str], root: str) -> callable:
+def _decode_batches(columns: Sequence[str], root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []

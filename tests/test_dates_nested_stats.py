@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tablework.functions import dates as D
 from tablework.functions import nested as N

@@ -4,7 +4,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablework.sources.current_table import CurrentTable
 from tablework.sources.dated import dataset_scan, date_list, range_scan
