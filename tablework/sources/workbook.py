@@ -20,11 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tablework.session import broadcast_if_bounded
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
+# File-to-sheet lookups up to this many rows are broadcast.
+MAX_BROADCAST_SHEET_ROWS = 1_000_000
+
 
 def _text_of(elem) -> str:
     return "".join(t.text or "" for t in elem.iter(f"{{{_NS['m']}}}t"))
@@ -135,10 +140,13 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
     root_bare = re.sub(r"^file:(//)?", "", folder.rstrip("/")) + "/"
     files = files.withColumn("path", prefix)
     if isinstance(sheets, DataFrame):
+        # One row per file: broadcast when proven small, so the file contents are never
+        # shuffled for the lookup.
         mapping = sheets.select(F.concat(F.lit(root_bare), F.col("file_name")).alias("path"),
                                 F.col("sheet_name").alias("__sheet")).distinct()
-        files = files.join(mapping, "path", "left")
+        files = files.join(broadcast_if_bounded(mapping, MAX_BROADCAST_SHEET_ROWS), "path", "left")
     else:
         files = files.withColumn("__sheet", F.lit(sheets).cast("string"))
-    # One workbook per task: each file is decoded whole inside a single task.
+    # Each file is decoded whole inside a single task; a task holds at most one input
+    # split of files (spark.sql.files.maxPartitionBytes) at a time.
     return files.mapInPandas(_decode_batches(list(columns), root_bare), workbook_schema(columns))
