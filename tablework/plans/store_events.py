@@ -481,3 +481,33 @@ SQL_FRAME_EVENT_TYPES_SQL = """
 SELECT event_type, count(*) AS events, count(DISTINCT account_id) AS accounts
 FROM store_events GROUP BY event_type
 """
+
+
+def storefront_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per storefront and UTC event day: distinct accounts that viewed, installed and
+    purchased an app.
+
+    Each account is first reduced to one row per (storefront, day) with flags for the
+    three steps, keyed on the account so a hot storefront spreads over many tasks; the
+    flags are then summed per (storefront, day). This avoids expanding every row once per
+    distinct count.
+    """
+    ev = _events(spark, tables_dir).where(F.col("event_type").isin("view", "install", "purchase"))
+    day = utc_date("time_ms").alias("day")
+    flags = (ev.groupBy("storefront_id", day, "account_id")
+             .agg(*[F.max((F.col("event_type") == t).cast("int")).alias(t) for t in
+                    ("view", "install", "purchase")]))
+    return (flags.groupBy("storefront_id", "day")
+            .agg(F.sum("view").cast("bigint").alias("viewers"),
+                 F.sum("install").cast("bigint").alias("installers"),
+                 F.sum("purchase").cast("bigint").alias("purchasers")))
+
+
+STOREFRONT_DAILY_FUNNEL_SQL = """
+SELECT storefront_id, CAST(epoch_ms(time_ms) AS DATE) AS day,
+       count(DISTINCT account_id) FILTER (WHERE event_type = 'view') AS viewers,
+       count(DISTINCT account_id) FILTER (WHERE event_type = 'install') AS installers,
+       count(DISTINCT account_id) FILTER (WHERE event_type = 'purchase') AS purchasers
+FROM store_events WHERE event_type IN ('view', 'install', 'purchase')
+GROUP BY 1, 2
+"""
