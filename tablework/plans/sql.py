@@ -13,7 +13,6 @@ from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tablework.operators.relational import normalize_column_case
@@ -140,22 +139,3 @@ def run_report(spark: SparkSession, statements: Sequence[tuple[str, str, str | N
     manifest = report_sink(spark, results, report_path)
     return manifest.select("position", "label", "comment", "row_count").orderBy("position")
 
-
-def _as_date(value: str | _dt.date) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
-
-
-def day_list(start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:
-    """Every day from ``start`` to ``end``, both included; reversed bounds give none."""
-    a, b = _as_date(start), _as_date(end)
-    return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)] if a <= b else []
-
-
-def with_bound_dates(args: Mapping[str, Any]) -> dict[str, Any]:
-    """Render date values of ``args`` as ``yyyy-MM-dd`` text for binding."""
-    return {k: (v.isoformat() if isinstance(v, _dt.date) else v) for k, v in args.items()}
-
-
-def literal_date(value: str | _dt.date):
-    """A typed date literal Column."""
-    return F.lit(_as_date(value))

@@ -84,7 +84,7 @@ def report_rows(df: DataFrame, end_date: Column) -> DataFrame:
         F.lit(CONSTANT_COLUMNS["Complexity"]).alias("Complexity"),
         F.lit(CONSTANT_COLUMNS["Remarks"]).alias("Remarks"),
     )
-    return out.orderBy("ID")
+    return out.select(*REPORT_COLUMNS).orderBy("ID")
 
 
 def _state_is(state: str) -> Column:

@@ -26,6 +26,13 @@ def test_local_time_ignores_session_zone(spark):
     assert before == after
 
 
+def test_epoch_helpers(spark):
+    df = spark.createDataFrame([(1704067199999,), (-1,)], "ms long")
+    got = [tuple(r) for r in df.select(D.ms_to_ntz("ms"), D.utc_date("ms"), D.utc_hour_start("ms")).collect()]
+    assert got == [(dt.datetime(2023, 12, 31, 23, 59, 59, 999000), dt.date(2023, 12, 31), dt.datetime(2023, 12, 31, 23)),
+                   (dt.datetime(1969, 12, 31, 23, 59, 59, 999000), dt.date(1969, 12, 31), dt.datetime(1969, 12, 31, 23))]
+
+
 def test_date_range(spark):
     assert [r.day for r in D.date_range(spark, "2024-02-28", "2024-03-01").collect()] == [
         dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]

@@ -7,7 +7,7 @@ import pytest
 
 from tablework.sources.current_table import CurrentTable
 from tablework.sources.dated import dataset_scan, date_list, range_scan
-from tablework.sources.files import csv_scan, csv_sink, text_scan
+from tablework.sources.files import csv_scan, csv_scan_many, csv_sink, text_scan
 from tablework.sources.jdbc import jdbc_sink
 from tablework.sources.scratch import stage_read, stage_write
 from tablework.sources.workbook import read_workbooks
@@ -35,6 +35,14 @@ def test_csv_infers_types(spark, tmp_root):
     assert dict(back.dtypes) == {"id": "int", "cc": "string", "off": "int", "d": "date"}
 
 
+def test_csv_scan_many_loads_each_table(spark, tmp_root):
+    csv_sink(spark.createDataFrame([(1, "x")], "k int, x string"), tmp_root + "/left")
+    csv_sink(spark.createDataFrame([(1, "y"), (2, "z")], "k int, y string"), tmp_root + "/right")
+    tables = csv_scan_many(spark, {"left": tmp_root + "/left", "right": tmp_root + "/right"})
+    assert {n: t.count() for n, t in tables.items()} == {"left": 1, "right": 2}
+    assert dict(tables["right"].dtypes) == {"k": "int", "y": "string"}
+
+
 def test_scratch_tables(spark, tmp_root):
     df = spark.createDataFrame([(1, [1, None]), (1, [1, None]), (None, None)], "a int, b array<int>")
     stage_write(df, tmp_root, "t1", fail_if_exists=True)
