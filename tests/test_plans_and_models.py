@@ -10,7 +10,7 @@ from tablework.plans.ticket_groups import train_and_evaluate
 from tablework.plans.tickets import current_tickets
 from tablework.session import read_table
 
-from conftest import data_dir
+from tabledata import data_dir
 
 
 def plan_of(df):

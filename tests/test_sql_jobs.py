@@ -7,7 +7,7 @@ from tablework.plans import reports
 from tablework.plans.sql import (StatementError, run_load, run_report, sql_on_frame, sql_params,
                                  today_in_zone)
 
-from conftest import data_dir
+from tabledata import data_dir
 
 
 def test_sql_on_frame_keeps_semicolons_in_literals(spark):
