@@ -47,12 +47,18 @@ def utc_hour_start(ms: str | Column) -> Column:
     return F.timestamp_add("HOUR", hours, F.expr(EPOCH_NTZ))
 
 
+# Offset column name that means "no offset column": every row is taken as UTC.
+NO_OFFSET = "NA"
+
+
 def local_ntz(ms: str | Column, offset_min: str | Column) -> Column:
     """Local wall-clock time of epoch milliseconds: UTC minus the offset in minutes.
 
-    +480 is UTC-8 and -330 is UTC+5:30. A NULL offset counts as 0.
+    +480 is UTC-8 and -330 is UTC+5:30. A NULL offset counts as 0, and so does the
+    offset column name ``"NA"``.
     """
-    shift = F.coalesce(_col(offset_min).cast("bigint"), F.lit(0)) * F.lit(MS_PER_MINUTE)
+    offset = F.lit(0) if isinstance(offset_min, str) and offset_min == NO_OFFSET else _col(offset_min)
+    shift = F.coalesce(offset.cast("bigint"), F.lit(0)) * F.lit(MS_PER_MINUTE)
     return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint") - shift, F.expr(EPOCH_NTZ))
 
 

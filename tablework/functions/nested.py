@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Leading JSON white space then an opening brace: the text is a JSON object if it parses.
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -47,9 +48,13 @@ def json_string_field(c: str | Column, field: str) -> Column:
 
 def explode_outer(df: DataFrame, column: str, alias: str | None = None,
                   keep: list[str] | None = None) -> DataFrame:
-    """One row per element of an array (or map); a NULL or empty one gives one NULL row."""
+    """One row per element of an array, or per entry of a map (as ``key`` and ``value``);
+    a NULL or empty one gives one row of NULLs."""
     keep = keep if keep is not None else [c for c in df.columns if c != column]
-    return df.select(*keep, F.explode_outer(F.col(column)).alias(alias or column))
+    exploded = F.explode_outer(F.col(column))
+    if isinstance(df.schema[column].dataType, MapType):
+        return df.select(*keep, exploded.alias("key", "value"))
+    return df.select(*keep, exploded.alias(alias or column))
 
 
 _DECIMAL = re.compile(r"DECIMAL\(\d+,\s*\d+\)")

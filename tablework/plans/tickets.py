@@ -67,9 +67,15 @@ def team_tickets(current: DataFrame, component: str = REPORT_COMPONENT,
                          & (F.col("component_version") == version))
 
 
-def report_rows(df: DataFrame, end_date: Column) -> DataFrame:
-    """The twelve report columns, sorted by ID as text."""
-    ident = F.concat(F.lit(LINK_PREFIX), F.col("ticket_id").cast("string"), F.lit("> "), F.col("title"))
+def report_rows(df: DataFrame, end_date: Column, link_prefix: str = LINK_PREFIX,
+                person_prefix_len: int = PERSON_PREFIX_LEN,
+                group_prefix_len: int = GROUP_PREFIX_LEN) -> DataFrame:
+    """The twelve report columns, sorted by ID as text.
+
+    ``link_prefix`` starts the ID; the prefix lengths are the widths of the printed person
+    and group objects' leading text.
+    """
+    ident = F.concat(F.lit(link_prefix), F.col("ticket_id").cast("string"), F.lit("> "), F.col("title"))
     out = df.select(
         ident.alias("ID"),
         F.lit(CONSTANT_COLUMNS["TicketType"]).alias("TicketType"),
@@ -77,8 +83,8 @@ def report_rows(df: DataFrame, end_date: Column) -> DataFrame:
         F.date_format(F.col("created_at"), "yyyy-MM-dd").alias("Createdate"),
         end_date.alias("Enddate"),
         F.col("priority").alias("Priority"),
-        clean_people("owner", "resolver", PERSON_PREFIX_LEN).alias("Assignee"),
-        event_group_name("event_group").alias("Event"),
+        clean_people("owner", "resolver", person_prefix_len).alias("Assignee"),
+        event_group_name("event_group", group_prefix_len).alias("Event"),
         F.lit(CONSTANT_COLUMNS["Platform"]).alias("Platform"),
         F.lit(CONSTANT_COLUMNS["TypeOfRequest"]).alias("TypeOfRequest"),
         F.lit(CONSTANT_COLUMNS["Complexity"]).alias("Complexity"),

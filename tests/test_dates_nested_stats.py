@@ -15,6 +15,11 @@ def test_to_local_time(spark):
     assert got == ["2023-12-31 16:00", "2024-01-01 05:30", "2024-01-01 00:00"]
 
 
+def test_no_offset_column_means_utc(spark):
+    df = spark.createDataFrame([(1704067200000,)], "ms long")
+    assert df.select(D.to_local_time("ms", "NA")).collect()[0][0] == "2024-01-01 00:00:00"
+
+
 def test_local_time_ignores_session_zone(spark):
     df = spark.createDataFrame([(1704067200000, 0)], "ms long, off int")
     before = df.select(D.to_local_time("ms", "off"), D.utc_date("ms"), D.utc_hour_start("ms")).collect()
@@ -71,6 +76,11 @@ def test_explode_outer(spark):
     assert [tuple(r) for r in N.explode_outer(df, "a").collect()] == [(1, 1), (1, 2), (2, None), (3, None)]
 
 
+def test_explode_outer_map(spark):
+    df = spark.createDataFrame([(1, {"a": 1}), (2, {}), (3, None)], "id int, m map<string,int>")
+    assert [tuple(r) for r in N.explode_outer(df, "m").collect()] == [(1, "a", 1), (2, None, None), (3, None, None)]
+
+
 def test_json_object_checks(spark):
     # Made-up JSON texts, some deliberately malformed.
     df = spark.createDataFrame([(['{"a":1}', ' {"b":[1]}'],), (['{"a":1}', "[1]"],), (["{bad"],),
