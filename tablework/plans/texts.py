@@ -24,8 +24,9 @@ BLOCK_LITERAL = "backfill"
 LINE_INCLUDE = "report"
 LINE_EXCLUDE = "weekly"
 
-# Rule lists become one expression per rule; longer lists than this are refused.
-MAX_RULES = 5_000
+# Rule sets are configuration brought to the driver to build the expression; a set
+# larger than this is refused as a likely mistake rather than built.
+MAX_RULES = 100_000
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,13 @@ def test_replace_many_matches_python_model(spark, olds, values):
         python_replace(v, rules) for v in values]
 
 
+def test_long_rule_lists_fold_the_same_way(spark):
+    rules = [(f"w{i}", f"w{i + 1}") for i in range(T.NESTED_RULES_MAX + 50)] + [("a.b", "$1"), ("W", "v")]
+    values = ["w0 and W0 a.b", "nothing", None, "w7w3"]
+    got = col_values(spark, values, lambda c: T.replace_many(c, rules))
+    assert got == [python_replace(v, rules) if v is not None else None for v in values]
+
+
 def test_blocks_and_marker_counts(spark):
     df = spark.createDataFrame([("x<s>a<e>y<s>c<e><s>d",), ("",), (None,)], "t string")
     rows = df.select(T.extract_blocks("t", "<s>", "<e>").alias("b"),
