@@ -186,6 +186,29 @@ FROM store_events GROUP BY dt
 """
 
 
+def late_delivery_by_storefront(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per storefront and delivery day: rows, rows that arrived more than 24 hours after
+    the event, and their share, to find storefronts whose clients deliver late.
+
+    Unknown storefront ids are kept; counting is combined per task before the shuffle.
+    """
+    ev = _events(spark, tables_dir)
+    arrived_us = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("received_at"))
+    late = (arrived_us - F.col("time_ms") * 1000) > F.lit(86_400_000_000)
+    out = ev.groupBy("storefront_id", "dt").agg(F.count(F.lit(1)).alias("event_rows"),
+                                                F.count(F.when(late, 1)).alias("late_rows"))
+    return out.withColumn("late_share", F.col("late_rows") / F.col("event_rows"))
+
+
+LATE_DELIVERY_BY_STOREFRONT_SQL = """
+SELECT storefront_id, dt, count(*) AS event_rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - time_ms * 1000 > 86400000000) AS late_rows,
+       (count(*) FILTER (WHERE epoch_us(received_at) - time_ms * 1000 > 86400000000))::DOUBLE
+         / count(*) AS late_share
+FROM store_events GROUP BY storefront_id, dt
+"""
+
+
 def app_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct accounts per app and UTC event day."""
     ev = _events(spark, tables_dir)
