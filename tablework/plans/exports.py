@@ -35,7 +35,7 @@ def code_sheet_export(spark: SparkSession, tables_dir: str, out_path: str | None
     rows = read_table(spark, tables_dir, "code_sheets").select(*CODE_SHEET_SCHEMA.fieldNames())
     out_path = out_path or new_scratch_dir(spark, "code_sheet_export")
     csv_sink(pad_codes(rows), out_path, delimiter=",", mode="errorifexists")
-    return csv_scan(spark, out_path, schema=CODE_SHEET_SCHEMA)
+    return csv_scan(spark, out_path, schema=CODE_SHEET_SCHEMA, multiline=True)
 
 
 CODE_SHEET_EXPORT_SQL = """
@@ -54,7 +54,7 @@ def storefront_csv_roundtrip(spark: SparkSession, tables_dir: str, out_path: str
     stores = read_table(spark, tables_dir, "storefronts")
     out_path = out_path or new_scratch_dir(spark, "storefront_csv")
     csv_sink(stores, out_path, delimiter=",", mode="errorifexists")
-    return csv_scan(spark, out_path)
+    return csv_scan(spark, out_path, multiline=True)
 
 
 STOREFRONT_CSV_ROUNDTRIP_SQL = "SELECT * FROM storefronts"

@@ -171,7 +171,7 @@ def run_pipeline(spark: SparkSession, steps: Sequence[Mapping[str, Any]]) -> Dat
                 csv_sink(current, step["path"], delimiter=step.get("delimiter", ","),
                          kind=fmt, mode=mode, single_file=step.get("single_file", False))
                 written = csv_scan(spark, step["path"], schema=current.schema,
-                                   delimiter=step.get("delimiter", ","))
+                                   delimiter=step.get("delimiter", ","), multiline=True)
             if i == len(steps) - 1:
                 current = written
                 prev = steps[i - 1]

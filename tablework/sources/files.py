@@ -12,24 +12,27 @@ from pyspark.sql.types import StructType
 # Output types accepted by csv_sink; both write delimited text with a header.
 DELIMITED_TYPES = ("csv", "text")
 
-# Writer and reader options that make delimited text round-trip losslessly:
-# quotes are escaped by doubling, white space is kept, and quoted values may span lines.
+# Writer and reader options that make delimited text round-trip losslessly: quotes are
+# escaped by doubling and white space is kept.
 _LOSSLESS_WRITE = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
                    "ignoreTrailingWhiteSpace": "false"}
-_LOSSLESS_READ = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+_LOSSLESS_READ = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
                   "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None,
-             delimiter: str = ",", header: bool = True, null_value: str | None = None) -> DataFrame:
+             delimiter: str = ",", header: bool = True, null_value: str | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read delimited text with a header line.
 
     Without ``schema`` the column types are inferred from the values, which costs an
     extra pass over the files; pass a schema for large inputs. Empty fields read as NULL
     unless ``null_value`` names the text that marks NULL (as written by ``csv_sink``).
+    ``multiline`` lets quoted values span lines; it also makes each file a single split,
+    so it suits read-backs of written results rather than large inputs.
     """
     reader = spark.read.options(**_LOSSLESS_READ).option("sep", delimiter).option(
-        "header", str(header).lower())
+        "header", str(header).lower()).option("multiLine", str(multiline).lower())
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:

@@ -18,7 +18,7 @@ def test_csv_round_trip_is_lossless(spark, tmp_root):
     df = spark.createDataFrame(rows, "id int, a string, b string, c string, d string")
     path = tmp_root + "/csv"
     csv_sink(df, path, delimiter=";", null_value="\\N")
-    back = csv_scan(spark, path, schema=df.schema, delimiter=";", null_value="\\N")
+    back = csv_scan(spark, path, schema=df.schema, delimiter=";", null_value="\\N", multiline=True)
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(Exception):
         csv_sink(df, path)
