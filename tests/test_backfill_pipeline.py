@@ -65,3 +65,18 @@ def test_pipeline_runs_and_saves(spark, tmp_root):
     assert [tuple(r) for r in out.collect()] == [("US", 3)]
     with pytest.raises(Exception):
         run_pipeline(spark, steps)
+
+
+def test_pipeline_join_left_table_and_select(spark, tmp_root):
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string").write.parquet(tmp_root + "/l")
+    spark.createDataFrame([(1, "p"), (3, "q")], "k int, y string").write.parquet(tmp_root + "/r")
+    steps = [{"op": "load", "tables": {"l": tmp_root + "/l", "r": tmp_root + "/r"}},
+             {"op": "select", "columns": ["x", "k", "nope"]},
+             {"op": "join", "left": "l", "right": "r", "on": ["k"], "how": "full",
+              "select": ["t2.y", "t1.x"]},
+             {"op": "count", "columns": ["y"]},
+             {"op": "orderby", "columns": ["y"]}]
+    out = run_pipeline(spark, steps)
+    assert [tuple(r) for r in out.collect()] == [(None, 1), ("p", 1), ("q", 1)]
+    all_cols = run_pipeline(spark, [steps[0], {"op": "join", "right": "r", "on": ["k"], "select": ["ALL"]}])
+    assert all_cols.columns == ["k", "x", "y"]

@@ -63,3 +63,21 @@ def test_rank_within_groups_matches_sort(spark, raw):
         for pos, (v, i) in enumerate(sorted((v, i) for i, gg, v in rows if gg == g), start=1):
             want[(g, i)] = pos
     assert got == want
+
+
+def test_hot_key_is_exact(spark):
+    # One key holds most rows: many overlapping and disjoint slots on one day.
+    rows = [("hot", (i * 7) % 1400, (i * 7) % 1400 + (i % 5)) for i in range(3000)]
+    rows += [("cold", 10, 20), ("cold", 20, 30), ("cold", 40, 41)]
+    df = spark.createDataFrame(rows, "key string, s int, e int")
+    got = sorted(tuple(r) for r in merge_intervals(df, ["key"], "s", "e").collect())
+    want = sorted([("hot", s, e) for s, e in merge_model([(s, e) for k, s, e in rows if k == "hot"])]
+                  + [("cold", 10, 30), ("cold", 40, 41)])
+    assert got == want
+    ranked = rank_within_groups(spark.createDataFrame([(i, "hot" if i % 10 else "cold") for i in range(2000)],
+                                                      "id int, g string"), ["g"], ["id"], partitions=6)
+    by_group = {}
+    for r in ranked.collect():
+        by_group.setdefault(r.g, []).append((r.id, r.pos))
+    for g, pairs in by_group.items():
+        assert [p for _, p in sorted(pairs)] == list(range(1, len(pairs) + 1))
