@@ -90,7 +90,13 @@ def ticket_group_classifier(spark: SparkSession, tables_dir: str,
                             metrics_path: str | None = None) -> DataFrame:
     """Predicted business event group for every current ticket; the holdout accuracy is
     logged and written as a one-row metrics table."""
-    current = current_tickets(read_table(spark, tables_dir, "tickets"))
+    current = current_tickets(read_table(spark, tables_dir, "tickets")).select(
+        "ticket_id", "title", "event_group")
+    # Written once and read back, so training, evaluation and prediction do not each
+    # recompute the current versions.
+    current_path = new_scratch_dir(spark, "current_ticket_titles")
+    current.write.parquet(current_path)
+    current = spark.read.parquet(current_path)
     fitted = train_and_evaluate(current)
     metrics_path = metrics_path or new_scratch_dir(spark, "ticket_group_metrics")
     spark.createDataFrame([(fitted.holdout_accuracy, fitted.holdout_size)],
