@@ -62,3 +62,11 @@ def test_sql_job_runner_types(spark, tmp_root):
                                  target=tmp_root + "/monthly")
     starts = sorted({r.period_start for r in out.collect()})
     assert starts == [dt.date(2026, 6, 1), dt.date(2026, 7, 1), dt.date(2026, 8, 1)]
+
+
+def test_report_replaces_previous_report(spark, tmp_root):
+    spark.range(4).createOrReplaceTempView("four")
+    run_report(spark, [("n", "SELECT id FROM four", "first")], tmp_root + "/rep")
+    manifest = run_report(spark, [("n", "SELECT id FROM four WHERE id > 1", "second")], tmp_root + "/rep")
+    assert [tuple(r) for r in manifest.collect()] == [(1, "n", "second", 2)]
+    assert spark.read.parquet(tmp_root + "/rep/n").count() == 2
