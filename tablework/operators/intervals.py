@@ -67,9 +67,12 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     groups = list(groups)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*groups, *order]
-    indexed = (df.repartitionByRange(n, *sort_cols)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges, which
+    # keeps the partitions in sort order.
+    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
+              else df.repartitionByRange(*sort_cols))
+    indexed = (ranged
                .sortWithinPartitions(*sort_cols)
                .withColumn("__mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
