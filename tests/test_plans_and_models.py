@@ -108,3 +108,16 @@ def test_top_search_terms_within_error(spark):
     assert all(abs(got[t] - counts[t]) <= 0.005 * total for t in got)
     twentieth = sorted(counts.values(), reverse=True)[min(19, len(counts) - 1)]
     assert all(t in got for t, c in counts.items() if c > twentieth + 0.01 * total)
+
+
+def test_backfill_scan_is_pruned_and_periods_broadcast(spark, tmp_path):
+    from tablework.plans import backfill as bf
+
+    spans = bf.periods("2026-07-01", "2026-07-14", "week")
+    events = read_table(spark, data_dir("sf0.001"), "store_events")
+    src = events.where(bf.dated_range_filter("dt", spans)).select("dt", "app_id")
+    tagged = bf.tag_periods(spark, src, F.to_date("dt"), spans)
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "GreaterThanOrEqual(dt,2026-07-01)" in plan and "LessThan(dt,2026-07-15)" in plan
+    assert "ReadSchema: struct<dt:string,app_id:bigint>" in plan
