@@ -53,6 +53,7 @@ def _pairs(values: Sequence[str] | None) -> dict[str, str]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse the command line and run the chosen job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m tablework")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run a report job over a folder of tables")

@@ -34,6 +34,7 @@ def add_month(d: _dt.date) -> _dt.date:
 
 
 def next_start(d: _dt.date, step: str) -> _dt.date:
+    """Start of the period after the one starting on ``d``."""
     if step == "day":
         return d + _dt.timedelta(days=1)
     if step == "week":

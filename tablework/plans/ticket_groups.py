@@ -45,6 +45,7 @@ class GroupModel:
 
 
 def is_holdout(ticket_id: str = "ticket_id"):
+    """True for tickets kept out of training to measure accuracy."""
     return (F.col(ticket_id) % HOLDOUT_MODULUS) == 0
 
 

@@ -103,6 +103,7 @@ def read_sheet_cells(data: bytes, sheet: str | None) -> tuple[str, dict[int, dic
 
 
 def workbook_schema(columns: Sequence[str]) -> StructType:
+    """Output schema: file, sheet, row number and the chosen columns as text."""
     return StructType([StructField("file_name", StringType()), StructField("sheet_name", StringType()),
                        StructField("row_num", IntegerType())]
                       + [StructField(c, StringType()) for c in columns])
