@@ -56,8 +56,8 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
-                       name: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... numbering the rows of each group in ``order``.
+                       name: str = "pos", partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1, 2, ... of type ``kind``, numbering the rows of each group in ``order``.
 
     ``order`` should be unique within a group for a deterministic numbering. Rows are
     range-partitioned and sorted on (groups, order), indexed within each partition, and
@@ -84,7 +84,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     joined = indexed.join(offsets.select(*groups, "__pid", "__offset", "__first"),
                           on=[*groups, "__pid"], how="inner")
-    pos = (F.col("__offset") + F.col("__idx") - F.col("__first") + 1).cast("int")
+    pos = (F.col("__offset") + F.col("__idx") - F.col("__first") + 1).cast(kind)
     return joined.withColumn(name, pos).drop("__mid", "__pid", "__idx", "__offset", "__first")
 
 
