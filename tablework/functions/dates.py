@@ -27,8 +27,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_date(value: str | _dt.date) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+def as_date(value: str | _dt.date) -> _dt.date:
+    """A date, or text of the one form ``yyyy-MM-dd``; anything else raises."""
+    if isinstance(value, _dt.date):
+        return value
+    day = _dt.datetime.strptime(value, "%Y-%m-%d").date()
+    if day.isoformat() != value:
+        raise ValueError(f"{value!r} isn't a date of the form yyyy-MM-dd")
+    return day
 
 
 def ms_to_ntz(ms: str | Column) -> Column:
@@ -84,7 +90,7 @@ def date_range(spark: SparkSession, start: str | _dt.date, end: str | _dt.date,
 
     Bounds are ``yyyy-MM-dd``; a malformed bound raises; reversed bounds give no rows.
     """
-    a, b = _as_date(start), _as_date(end)
+    a, b = as_date(start), as_date(end)
     seq = F.when(F.lit(a) <= F.lit(b), F.sequence(F.lit(a), F.lit(b)))
     return spark.range(1).select(F.explode(seq).alias(name))
 
@@ -92,13 +98,13 @@ def date_range(spark: SparkSession, start: str | _dt.date, end: str | _dt.date,
 def filter_trailing_months(df: DataFrame, date_col: str, as_of: str | _dt.date,
                            months: int = 6) -> DataFrame:
     """Keep rows whose date is strictly after ``as_of`` minus ``months`` calendar months."""
-    cutoff = F.add_months(F.lit(_as_date(as_of)), -months)
+    cutoff = F.add_months(F.lit(as_date(as_of)), -months)
     return df.where(_col(date_col) > cutoff)
 
 
 def week_cutoff(as_of: str | _dt.date, days_back: int = 2) -> _dt.date:
     """Monday of ``as_of``'s week minus ``days_back`` days (2 gives the Saturday before)."""
-    d = _as_date(as_of)
+    d = as_date(as_of)
     return d - _dt.timedelta(days=d.weekday() + days_back)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -25,11 +25,21 @@ def is_json_object(c: str | Column) -> Column:
     """True when the text is valid JSON whose top-level value is an object; false for
     NULL, malformed or non-object text.
 
-    ``get_json_object(text, '$')`` is NULL exactly when the text does not parse, and it
-    is about twice as fast as building a variant value.
+    JSON parsers stop after the first value and ignore what follows. So the text is parsed
+    as the first of two items; only if nothing else stands beside it is the second item
+    where it should be. Keys may repeat.
     """
+    _allow_repeated_keys()
     col = _col(c)
-    return F.coalesce(col.rlike(_OBJECT_START) & F.get_json_object(col, "$").isNotNull(), F.lit(False))
+    two = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"~end"]')))
+    return F.coalesce(col.rlike(_OBJECT_START) & (F.try_variant_get(two, "$[1]", "string") == "~end"), F.lit(False))
+
+
+def _allow_repeated_keys() -> None:
+    """JSON allows an object to repeat a key; the last value counts."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def all_json_objects(arr: str | Column) -> Column:
@@ -103,7 +113,7 @@ def explode_json(df: DataFrame, column: str, keep: list[str], schema: str | None
         schema = "STRUCT<>"
     name = parsed_name or f"{column}_parsed"
     exploded = df.select(*keep, F.explode(F.col(column)).alias("__element"))
-    parsed = F.from_json(F.col("__element"), schema, {"mode": "PERMISSIVE"})
+    parsed = F.when(is_json_object("__element"), F.from_json(F.col("__element"), schema, {"mode": "PERMISSIVE"}))
     # A malformed element parses to NULL; give it a struct of NULLs instead.
     empty = F.from_json(F.lit("{}"), schema)
     return exploded.select(*keep, F.coalesce(parsed, empty).alias(name))

@@ -67,11 +67,6 @@ def zero_pad(c: str | Column, width: int = 4) -> Column:
     return F.lpad(col, F.greatest(F.lit(width), F.length(col)), "0")
 
 
-# Rule lists up to this length become nested replacements with literal patterns, which
-# are compiled once; longer lists are folded over an array of rules with one expression.
-NESTED_RULES_MAX = 200
-
-
 def replace_many(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Apply ordered, case-insensitive literal replacements, each to the previous output.
 
@@ -80,9 +75,8 @@ def replace_many(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
     themselves; an empty replacement deletes. A repeated search text keeps its first
     position and takes its last replacement. An empty search text is rejected.
 
-    Short lists nest one ``regexp_replace`` per rule. Long lists are applied with
-    ``aggregate`` over an array of (pattern, replacement) pairs, so the expression stays
-    shallow however many rules there are.
+    The rules are applied with ``aggregate`` over an array of (pattern, replacement) pairs,
+    so the expression stays shallow however many there are.
     """
     merged: dict[str, str] = {}
     for old, new in rules:
@@ -91,9 +85,7 @@ def replace_many(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
         merged[old] = "" if new is None else new
     col = _col(c)
     pairs = [("(?iu)" + quote_regex(old), quote_replacement(new)) for old, new in merged.items()]
-    if len(pairs) <= NESTED_RULES_MAX:
-        for pattern, replacement in pairs:
-            col = F.regexp_replace(col, F.lit(pattern), F.lit(replacement))
+    if not pairs:
         return col
     table = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(r).alias("r")) for p, r in pairs])
     return F.aggregate(table, col, lambda acc, rule: F.regexp_replace(acc, rule["p"], rule["r"]))

@@ -17,14 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-STEPS = ("day", "week", "month")
-
-# Period-to-day tables longer than this are refused (over 270 years of days).
-MAX_PERIOD_DAYS = 100_000
+from tablework.functions.dates import as_date
+from tablework.sources.partitioned import read_partitioned, replace_partitions
 
-
-def _as_date(value: str | _dt.date) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+STEPS = ("day", "week", "month")
 
 
 def add_month(d: _dt.date) -> _dt.date:
@@ -48,7 +44,7 @@ def periods(start: str | _dt.date, end: str | _dt.date, step: str) -> list[tuple
     """``[period_start, next_start)`` pairs for starts from ``start`` while on or before
     ``end``. Month steps are added cumulatively: each start is one calendar month after
     the previous start, clipped to the month's last day (Jan 31 -> Feb 29 -> Mar 29)."""
-    a, b = _as_date(start), _as_date(end)
+    a, b = as_date(start), as_date(end)
     out = []
     d = a
     while d <= b:
@@ -63,8 +59,6 @@ def period_days(spark: SparkSession, spans: list[tuple[_dt.date, _dt.date]]) ->
     rows = []
     for s, e in spans:
         rows.extend((s + _dt.timedelta(days=i), s) for i in range((e - s).days))
-    if len(rows) > MAX_PERIOD_DAYS:
-        raise ValueError(f"the periods cover {len(rows)} days; at most {MAX_PERIOD_DAYS} allowed")
     schema = StructType([StructField("__day", DateType(), False),
                          StructField("period_start", DateType(), False)])
     return spark.createDataFrame(rows, schema)
@@ -74,23 +68,13 @@ def tag_periods(spark: SparkSession, source: DataFrame, day: Column,
                 spans: list[tuple[_dt.date, _dt.date]]) -> DataFrame:
     """Rows of ``source`` whose ``day`` falls in a period, with ``period_start`` added.
 
-    The day table's size is known on the driver and bounded, so it is broadcast and the
-    tagging happens inside the scan tasks.
+    The day table is local to the driver, so Spark knows its size and broadcasts it unless
+    the range is extremely long; tagging then happens inside the scan tasks.
     """
-    days = F.broadcast(period_days(spark, spans))
+    days = period_days(spark, spans)
     return source.withColumn("__day", day).join(days, "__day", "inner").drop("__day")
 
 
-def write_periods(df: DataFrame, target: str) -> None:
-    """Write partitioned by ``period_start``, replacing only the periods present.
-
-    The rebalance hint gathers each period's rows into few files and lets adaptive
-    execution split a very large period over several tasks.
-    """
-    (df.hint("rebalance", "period_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period_start").parquet(target))
-
-
 def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _dt.date,
              end: str | _dt.date, step: str, aggregate: Callable[[DataFrame], DataFrame],
              target: str) -> DataFrame:
@@ -99,8 +83,8 @@ def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _
     ``aggregate`` receives the source rows tagged with ``period_start`` and must keep that
     column (typically by grouping on it). Returns the whole target table, columns in the
     aggregate's order. Running again,
-    or for a sub-range, replaces exactly those periods' partitions; a period with no
-    output rows in a rerun keeps its earlier partition.
+    or for a sub-range, replaces exactly those periods' partitions; a period that has lost
+    all its rows is empty afterwards.
     """
     spans = periods(start, end, step)
     if not spans:
@@ -108,8 +92,8 @@ def backfill(spark: SparkSession, source: DataFrame, day: Column, start: str | _
     result = aggregate(tag_periods(spark, source, day, spans))
     if "period_start" not in result.columns:
         raise ValueError("the aggregate must keep the period_start column")
-    write_periods(result, target)
-    return spark.read.parquet(target).select(*result.columns)
+    replace_partitions(result, target, "period_start", [s for s, _ in spans])
+    return read_partitioned(spark, target, result.schema)
 
 
 def dated_range_filter(text_col: str, spans: list[tuple[_dt.date, _dt.date]]) -> Column:

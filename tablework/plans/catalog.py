@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tablework.functions.text import split_camel_case, strip_newlines
 from tablework.operators import relational as rel
-from tablework.session import broadcast_if_bounded, new_scratch_dir, read_table
+from tablework.session import new_scratch_dir, read_table
 from tablework.sources.current_table import CurrentTable
 
-CATALOG_BROADCAST_MAX_ROWS = 2_000_000
-
 # Requested columns of the column-pick extract, as a caller passes them.
 PICKED_COLUMNS = ["updated_at", "app_id", "zz", "Title"]
 
@@ -109,8 +107,7 @@ def event_catalog_select_join(spark: SparkSession, tables_dir: str,
     """One day's events joined to every catalog row of their app, then event id, genre and
     version time in that order."""
     ev = read_table(spark, tables_dir, "store_events").where(F.col("dt") == day)
-    apps = broadcast_if_bounded(_apps(spark, tables_dir).select("app_id", "genre", "updated_at"),
-                                CATALOG_BROADCAST_MAX_ROWS)
+    apps = _apps(spark, tables_dir).select("app_id", "genre", "updated_at")
     return rel.join_select(ev.select("event_id", "app_id"), apps, "app_id", "inner",
                            ["t1.event_id", "t2.genre", "t2.updated_at"])
 

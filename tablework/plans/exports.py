@@ -17,6 +17,8 @@ CODE_TEXT_COLUMNS = ["plan_code", "provider_number", "provider_id", "program", "
 # Codes that must be four characters wide.
 PADDED_CODES = ["program", "sub_program"]
 CODE_WIDTH = 4
+# Stands for NULL in the file, so that empty cells stay empty.
+NULL_MARK = "\\N"
 
 CODE_SHEET_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("sheet_name", StringType()),
@@ -34,8 +36,8 @@ def code_sheet_export(spark: SparkSession, tables_dir: str, out_path: str | None
     header (one file per task) and read back with every code column as text."""
     rows = read_table(spark, tables_dir, "code_sheets").select(*CODE_SHEET_SCHEMA.fieldNames())
     out_path = out_path or new_scratch_dir(spark, "code_sheet_export")
-    csv_sink(pad_codes(rows), out_path, delimiter=",", mode="errorifexists")
-    return csv_scan(spark, out_path, schema=CODE_SHEET_SCHEMA, multiline=True)
+    csv_sink(pad_codes(rows), out_path, delimiter=",", mode="errorifexists", null_value=NULL_MARK)
+    return csv_scan(spark, out_path, schema=CODE_SHEET_SCHEMA, multiline=True, null_value=NULL_MARK)
 
 
 CODE_SHEET_EXPORT_SQL = """

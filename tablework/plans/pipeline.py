@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators import relational as rel
 from tablework.plans.sql import sql_on_frame
-from tablework.session import broadcast_if_bounded
 from tablework.sources.files import DELIMITED_TYPES, csv_scan, csv_sink
 
 STEP_KINDS = ("load", "join", "select", "filter", "groupby", "count", "orderby", "sql", "save")
@@ -109,8 +108,7 @@ def run_pipeline(spark: SparkSession, steps: Sequence[Mapping[str, Any]]) -> Dat
       first table of the first load becomes the running result.
     * ``join``: joins the running result (or table ``left``) with table ``right`` on
       same-named ``on`` keys, type ``how``. ``select`` (a list of ``t1.x``/``t2.y``)
-      projects in the requested order. ``broadcast_max_rows`` hints the right side for a
-      broadcast join after proving it has at most that many rows.
+      projects in the requested order.
     * ``select``: keeps ``columns`` in table order (``strict`` raises on unknown names).
     * ``filter``: keeps rows where the SQL ``condition`` is true.
     * ``groupby`` then ``count``: rows per key in column ``count``; ``count`` alone
@@ -138,8 +136,6 @@ def run_pipeline(spark: SparkSession, steps: Sequence[Mapping[str, Any]]) -> Dat
         if op == "join":
             left = tables[step["left"]] if step.get("left") else current
             right = tables[step["right"]]
-            if step.get("broadcast_max_rows"):
-                right = broadcast_if_bounded(right, int(step["broadcast_max_rows"]))
             keys = step["on"]
             how = step.get("how", "inner")
             cols = step.get("select")

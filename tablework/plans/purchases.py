@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.plans.pipeline import run_pipeline
 from tablework.session import new_scratch_dir, table_path
 
-# The storefront lookup table is fixed and small; the join side
-# is broadcast only after this bound is proven.
-STOREFRONT_BROADCAST_MAX_ROWS = 100_000
-
-
 def purchases_by_country_steps(events_path: str, storefronts_path: str, out_path: str) -> list[dict]:
     """The step list: load, join on storefront, keep purchases, count per country,
     order by count descending and save comma-delimited text with a header."""
     return [
         {"op": "load", "tables": {"store_events": events_path, "storefronts": storefronts_path}},
-        {"op": "join", "right": "storefronts", "on": ["storefront_id"], "how": "inner",
-         "broadcast_max_rows": STOREFRONT_BROADCAST_MAX_ROWS},
+        {"op": "join", "right": "storefronts", "on": ["storefront_id"], "how": "inner"},
         {"op": "filter", "condition": "event_type = 'purchase'"},
         {"op": "groupby", "columns": ["country_code"]},
         {"op": "count"},

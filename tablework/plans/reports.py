@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablework.plans import backfill as bf
-from tablework.plans.sql import run_load, run_report, sql_params, sql_views
+from tablework.plans.sql import StatementError, run_load, run_report, sql_params, sql_views
 from tablework.session import new_scratch_dir, read_table
+from tablework.sources.partitioned import read_partitioned, replace_partitions
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> None:
@@ -212,6 +214,9 @@ GROUP BY 1, 2
 """
 
 
+CUMULATIVE_SCHEMA = StructType().add("period_start", "date").add("app_id", "long").add("cum_installs", "long")
+
+
 def backfill_cumulative_installs(spark: SparkSession, tables_dir: str, start: str = "2026-06-01",
                                  end: str = "2026-08-31", target: str | None = None) -> DataFrame:
     """Running install totals per app by monthly period, each period built from the
@@ -229,22 +234,24 @@ def backfill_cumulative_installs(spark: SparkSession, tables_dir: str, start: st
                   .groupBy("period_start", "app_id").agg(F.count(F.lit(1)).alias("new_installs")))
     counts_path = new_scratch_dir(spark, "period_installs")
     new_counts.write.partitionBy("period_start").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    previous = None
+    counts = read_partitioned(spark, counts_path, new_counts.schema)
+    # A run that starts later goes on from the last period stored before it.
+    previous = (read_partitioned(spark, target, CUMULATIVE_SCHEMA).where(F.col("period_start") < F.lit(spans[0][0]))
+                .agg(F.max("period_start")).first()[0])
     for period_start, _ in spans:
         fresh = counts.where(F.col("period_start") == F.lit(period_start)).select("app_id", "new_installs")
         if previous is None:
             cum = fresh.select("app_id", F.col("new_installs").alias("cum_installs"))
         else:
-            prior = (spark.read.parquet(target).where(F.col("period_start") == F.lit(previous))
+            prior = (read_partitioned(spark, target, CUMULATIVE_SCHEMA).where(F.col("period_start") == F.lit(previous))
                      .select("app_id", F.col("cum_installs").alias("prior")))
             cum = prior.join(fresh, "app_id", "full").select(
                 "app_id", (F.coalesce("prior", F.lit(0)) + F.coalesce("new_installs", F.lit(0)))
                 .alias("cum_installs"))
-        bf.write_periods(cum.where(F.col("cum_installs") > 0)
-                         .withColumn("period_start", F.lit(period_start)), target)
+        replace_partitions(cum.where(F.col("cum_installs") > 0).select(
+            F.lit(period_start).alias("period_start"), "app_id", "cum_installs"), target, "period_start", [period_start])
         previous = period_start
-    return spark.read.parquet(target).select("period_start", "app_id", "cum_installs")
+    return read_partitioned(spark, target, CUMULATIVE_SCHEMA)
 
 
 BACKFILL_CUMULATIVE_INSTALLS_SQL = """
@@ -272,10 +279,14 @@ def run_sql_job(spark: SparkSession, job_type: str, statements: Sequence[tuple],
     * ``report``: statements are ``(label, sql, comment)``; the report is stored under
       ``target`` and its manifest returned.
     * ``load``: statements are ``(label, sql)`` run in order; returns table ``args['table']``.
-    * ``historical_load_<daily|weekly|monthly>``: one ``(label, sql)`` statement over the
-      view ``period_source``, the source view ``args['source']`` restricted to the periods
-      and tagged with ``period_start`` by ``args['date_column']``; the statement must group
-      by ``period_start``. Periods run from ``args['start']`` to ``args['end']``; the result
+    * ``historical_load_<daily|weekly|monthly>``: ``(label, sql)`` statements over the view
+      ``period_source``, the source view ``args['source']`` restricted to the periods and
+      tagged with ``period_start`` by ``args['date_column']``. One statement covers all
+      periods at once and must group by ``period_start``. Several run in order for one
+      period after the other, with ``:period_start`` and ``:period_end`` bound; each is a
+      view under its label for those after it, and the last one's rows are stored. If
+      ``args['result_schema']`` declares their columns, the view ``loaded`` holds what
+      earlier periods have stored. Periods run from ``args['start']`` to ``args['end']``; the result
       is written to ``target`` partitioned by period.
     """
     if job_type not in JOB_TYPES:
@@ -287,11 +298,13 @@ def run_sql_job(spark: SparkSession, job_type: str, statements: Sequence[tuple],
         return spark.table(args["table"])
     step = {"historical_load_daily": "day", "historical_load_weekly": "week",
             "historical_load_monthly": "month"}[job_type]
-    if len(statements) != 1:
-        raise ValueError("a historical load takes exactly one statement")
-    label, sql = statements[0][0], statements[0][1]
+    if not statements:
+        raise ValueError("a historical load needs a statement")
     source = spark.table(args["source"])
     day = F.to_date(F.col(args["date_column"]).cast("string"))
+    if len(statements) > 1:
+        return _load_period_by_period(spark, statements, args, source, day, step, target)
+    sql = statements[0][1]
 
     def per_period(rows: DataFrame) -> DataFrame:
         rows.createOrReplaceTempView("period_source")
@@ -301,6 +314,31 @@ def run_sql_job(spark: SparkSession, job_type: str, statements: Sequence[tuple],
     return bf.backfill(spark, source, day, args["start"], args["end"], step, per_period, target)
 
 
+def _load_period_by_period(spark: SparkSession, statements: Sequence[tuple], args: Mapping[str, Any],
+                           source: DataFrame, day: Column, step: str, target: str) -> DataFrame:
+    """Run a statement list for each period in turn; a later period sees the earlier ones."""
+    schema = StructType.fromDDL(args["result_schema"]) if "result_schema" in args else None
+    for start, end in bf.periods(args["start"], args["end"], step):
+        bf.tag_periods(spark, source, day, [(start, end)]).createOrReplaceTempView("period_source")
+        bound = {**args, "period_start": start, "period_end": end}
+        if schema is not None:
+            read_partitioned(spark, target, schema).where(F.col("period_start") < F.lit(start)).createOrReplaceTempView("loaded")
+        for label, sql, *_ in statements:
+            used = {k: v for k, v in bound.items() if f":{k}" in sql}
+            try:
+                out = spark.sql(sql, args=used or None)
+            except Exception as exc:
+                raise StatementError(label, exc) from exc
+            out.createOrReplaceTempView(label)
+        if "period_start" not in out.columns:
+            out = out.select(F.lit(start).alias("period_start"), "*")
+        schema = out.schema
+        replace_partitions(out, target, "period_start", [start])
+    if schema is None:
+        raise ValueError("the date range holds no period")
+    return read_partitioned(spark, target, schema)
+
+
 WEEKLY_TYPE_STATEMENT = [(
     "weekly_event_types",
     "SELECT period_start, event_type, count(*) AS events, count(DISTINCT account_id) AS accounts "

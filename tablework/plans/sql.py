@@ -8,6 +8,7 @@ from the caller is pasted into SQL text.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 from zoneinfo import ZoneInfo
@@ -77,7 +78,8 @@ def run_load(spark: SparkSession, statements: Sequence[tuple[str, str]],
     for label, sql in statements:
         try:
             used = {k: v for k, v in (args or {}).items() if f":{k}" in sql}
-            spark.sql(sql, args=used or None).collect()
+            # Commands run at once; a query runs for its effects only and brings no rows back.
+            spark.sql(sql, args=used or None).write.format("noop").mode("overwrite").save()
         except Exception as exc:
             raise StatementError(label, exc) from exc
 
@@ -95,18 +97,18 @@ def report_sink(spark: SparkSession, results: Sequence[tuple[str, DataFrame, str
                 report_path: str, upper_headers: bool = True) -> DataFrame:
     """Store labelled results, each in its own folder, then write the manifest last.
 
-    Each result is written in parallel to ``<report_path>/<label>`` (replacing the
-    previous one of that label) with upper-cased headers. The manifest
-    ``(position, label, comment, row_count, path)`` goes to ``<report_path>/_manifest``
-    only after every result is stored, so a reader never sees a half-written report.
+    Each result is written in parallel to ``<report_path>/<run>/<label>`` with upper-cased
+    headers; every run has a folder of its own. The manifest ``(position, label, comment,
+    row_count, path)`` is replaced only after every result is stored. It alone says what
+    the report holds, so readers see the old report or the new one, never a mixture.
     """
     labels = [label for label, _, _ in results]
     if len(set(labels)) != len(labels):
         raise ValueError(f"duplicate report labels: {labels}")
-    rows = []
+    rows, run = [], f"run-{uuid.uuid4().hex[:12]}"
     for position, (label, df, comment) in enumerate(results, start=1):
         out = normalize_column_case(df, upper=True) if upper_headers else df
-        path = f"{report_path.rstrip('/')}/{label}"
+        path = f"{report_path.rstrip('/')}/{run}/{label}"
         try:
             out.write.mode("overwrite").parquet(path)
         except Exception as exc:

@@ -13,17 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.functions.dates import (EPOCH_NTZ, MS_PER_DAY, MS_PER_MINUTE, to_local_time, utc_date,
+from tablework.functions.dates import (EPOCH_NTZ, MS_PER_DAY, MS_PER_MINUTE, as_date, date_range, to_local_time, utc_date,
                                        valid_offset)
 from tablework.functions.nested import explode_json, json_string_field, explode_outer
 from tablework.functions.text import split_camel_case, strip_newlines
 from tablework.operators import relational as rel
 from tablework.operators.stats import histogram
-from tablework.session import broadcast_if_bounded, read_table, spread_small_input
-
-# Lookup tables (storefronts, current catalog) are broadcast only below this many rows.
-DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
-
+from tablework.session import read_table, spread_small_input
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "store_events")
@@ -137,8 +133,7 @@ WHERE app_id IN (1100000013, 1100000021)
 
 def events_unknown_storefront(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose storefront is missing from the storefront table (anti join)."""
-    stores = broadcast_if_bounded(_storefronts(spark, tables_dir).select("storefront_id"),
-                                  DIMENSION_BROADCAST_MAX_ROWS)
+    stores = _storefronts(spark, tables_dir).select("storefront_id")
     ev = _events(spark, tables_dir).select("event_id", "storefront_id", "dt")
     return rel.join_using(ev, stores, "storefront_id", "anti").select("event_id", "storefront_id", "dt")
 
@@ -221,28 +216,54 @@ SELECT CAST(epoch_ms(time_ms) AS DATE) AS day, app_id, count(DISTINCT account_id
 FROM store_events GROUP BY 1, 2
 """
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps 95% of groups well
-# within 5% and all within 10%, at a few KB of sketch per group.
-APPROX_DISTINCT_RSD = 0.02
+# Logarithm of the sketch's buckets: 12 keeps the standard error below 2% of the count, at
+# a few KB of sketch per group.
+DISTINCT_SKETCH_BITS = 12
 
 
 def approx_app_daily_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct accounts per app and UTC day (HyperLogLog++ sketches).
+    """Approximate distinct accounts per app and UTC day (HyperLogLog sketches).
 
     Sketches merge per task before the shuffle, so only one sketch per group and task
     crosses the network instead of every (group, account) pair.
     """
     ev = _events(spark, tables_dir)
     return (ev.groupBy(utc_date("time_ms").alias("day"), "app_id")
-            .agg(F.approx_count_distinct("account_id", APPROX_DISTINCT_RSD).alias("accounts_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", DISTINCT_SKETCH_BITS)).alias("accounts_est")))
+
+
+def app_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and install week, the share of installing accounts with any store event in
+    the following week.
+
+    Weeks start on Monday. Accounts are reduced to distinct (week, account) pairs within
+    each task before both shuffles, so a hot app is spread over its accounts.
+    """
+    week = F.date_trunc("week", utc_date("time_ms").cast("timestamp_ntz")).cast("date")
+    ev = _events(spark, tables_dir).where(F.col("account_id").isNotNull())
+    installs = (ev.where(F.col("event_type") == "install")
+                .select(week.alias("install_week"), "app_id", "account_id").distinct())
+    active = ev.select(F.date_sub(week, 7).alias("install_week"), "account_id").distinct().withColumn("__back", F.lit(1))
+    counts = (installs.join(active, ["install_week", "account_id"], "left").groupBy("install_week", "app_id")
+              .agg(F.count(F.lit(1)).alias("accounts"), F.count("__back").alias("retained")))
+    return counts.withColumn("retention", F.col("retained") / F.col("accounts"))
+
+
+APP_WEEKLY_RETENTION_SQL = """
+WITH e AS (SELECT date_trunc('week', make_timestamp(time_ms * 1000))::DATE AS w, app_id, account_id, event_type
+           FROM store_events WHERE account_id IS NOT NULL),
+i AS (SELECT DISTINCT w, app_id, account_id FROM e WHERE event_type = 'install'),
+a AS (SELECT DISTINCT w - 7 AS w, account_id FROM e)
+SELECT i.w AS install_week, i.app_id, count(*) AS accounts, count(a.account_id) AS retained,
+       count(a.account_id) / count(*) AS retention
+FROM i LEFT JOIN a ON a.w = i.w AND a.account_id = i.account_id GROUP BY 1, 2
+"""
 
 
 def storefront_local_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per storefront and local day; impossible or missing offsets fall
     back to the storefront's default offset."""
-    stores = broadcast_if_bounded(
-        _storefronts(spark, tables_dir).select("storefront_id", "default_offset_min"),
-        DIMENSION_BROADCAST_MAX_ROWS)
+    stores = _storefronts(spark, tables_dir).select("storefront_id", "default_offset_min")
     ev = _events(spark, tables_dir).select("event_id", "time_ms", "offset_min", "storefront_id")
     joined = ev.join(stores, "storefront_id", "inner")
     offset = F.when(valid_offset("offset_min"), F.col("offset_min")).otherwise(
@@ -302,8 +323,7 @@ def genre_daily_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     the app holding a tenth of all events is joined inside the scan tasks; the distinct
     count then shuffles on (day, genre, event id), which spreads the hot app.
     """
-    genres = broadcast_if_bounded(current_genre(read_table(spark, tables_dir, "apps")),
-                                  DIMENSION_BROADCAST_MAX_ROWS)
+    genres = current_genre(read_table(spark, tables_dir, "apps"))
     installs = (_events(spark, tables_dir).where(F.col("event_type") == "install")
                 .select("event_id", "app_id", utc_date("time_ms").alias("day")))
     return (installs.join(genres, "app_id", "left")
@@ -415,14 +435,13 @@ def storefront_daily_counts_filled(spark: SparkSession, tables_dir: str,
                                    start: str = "2026-06-01", end: str = "2026-08-31") -> DataFrame:
     """Events per storefront for every day of a range, zero where there were none.
 
-    The (storefront, day) grid is generated from the storefront rows with ``sequence``
-    rather than a cross join; event counts are aggregated first and joined to it.
+    Every storefront gets the list of days and spreads it into rows; event counts are aggregated first and joined to it.
     """
-    import datetime as _dt
-    a, b = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
-    stores = _storefronts(spark, tables_dir).select("storefront_id")
-    days = F.when(F.lit(a) <= F.lit(b), F.sequence(F.lit(a), F.lit(b)))
-    grid = stores.select("storefront_id", F.explode(days).alias("day"))
+    a, b = as_date(start), as_date(end)
+    # One row of all days, so the join adds no rows of its own.
+    days = date_range(spark, a, b).agg(F.collect_list("day").alias("days"))
+    grid = (_storefronts(spark, tables_dir).select("storefront_id").crossJoin(F.broadcast(days))
+            .select("storefront_id", F.explode("days").alias("day")))
     counts = (_events(spark, tables_dir)
               .where((F.col("dt") >= a.isoformat()) & (F.col("dt") <= b.isoformat()))
               .groupBy("storefront_id", F.to_date("dt").alias("day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.text import (extract_blocks, grep_lines, is_alpha_word, is_alphabetical,
                                       marker_count, replace_many, tokens)
-from tablework.session import read_table, row_count_at_most, spread_small_input
+from tablework.session import read_table, spread_small_input
 
 # Article markers and the literal an extracted block must contain.
 ARTICLE_START = "<article>"
@@ -24,10 +24,6 @@ BLOCK_LITERAL = "backfill"
 LINE_INCLUDE = "report"
 LINE_EXCLUDE = "weekly"
 
-# Rule sets are configuration brought to the driver to build the expression; a set
-# larger than this is refused as a likely mistake rather than built.
-MAX_RULES = 100_000
-
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(read_table(spark, tables_dir, "text_files"))
@@ -36,13 +32,11 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_rules(rules: DataFrame, rule_set: str) -> list[tuple[str, str]]:
     """Ordered ``(old_text, new_text)`` pairs of one rule set.
 
-    Copies of a rule collapse. The list is configuration, proven small before it is
-    brought to the driver to build the replacement expression.
+    Copies of a rule collapse. The rules are configuration: they become part of the
+    replacement expression, hence come to the driver.
     """
     chosen = (rules.where(F.col("rule_set") == rule_set)
               .select("position", "old_text", "new_text").distinct())
-    if not row_count_at_most(chosen, MAX_RULES):
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     return [(r["old_text"], r["new_text"]) for r in chosen.orderBy("position").collect()]
 
 

@@ -202,3 +202,27 @@ SELECT ticket_id, title, component, component_version, state, created_at, modifi
              event_group DESC NULLS LAST, owner DESC NULLS LAST, resolver DESC NULLS LAST) AS rn
   FROM tickets) WHERE rn = 1
 """
+
+
+def ticket_cycle_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of closing, median and 90th percentile of days from creation to the last
+    change of the team's closed tickets. Both are exact, interpolated between neighbours."""
+    closed = team_tickets(current_tickets(_tickets(spark, tables_dir))).where(
+        _state_is("closed") & F.col("modified_at").isNotNull())
+    days = F.date_diff(F.to_date("modified_at"), F.to_date("created_at"))
+    return (closed.select(F.trunc(F.to_date("modified_at"), "month").alias("closed_month"), days.alias("days"))
+            .groupBy("closed_month")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.percentile("days", 0.5).alias("median_days"),
+                 F.percentile("days", 0.9).alias("p90_days")))
+
+
+TICKET_CYCLE_DAYS_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id
+      ORDER BY modified_at DESC NULLS LAST, state DESC, title DESC) AS rn FROM tickets) WHERE rn = 1
+    AND lower(trim(component)) = 'data ops' AND component_version = 'MR' AND lower(trim(state)) = 'closed'
+    AND modified_at IS NOT NULL)
+SELECT date_trunc('month', modified_at)::DATE AS closed_month, count(*) AS tickets,
+       quantile_cont(modified_at::DATE - created_at::DATE, 0.5) AS median_days,
+       quantile_cont(modified_at::DATE - created_at::DATE, 0.9) AS p90_days
+FROM c GROUP BY 1
+"""

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch folders, bounded broadcasts, table loading."""
+"""Session-level helpers: shared scratch folders and table loading."""
 
 from __future__ import annotations
 
@@ -58,24 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_root(spark) + "/rdd")
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs one small job that stops after ``max_rows + 1`` rows, so the check costs
-    little even when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint ``df`` for a broadcast join only when its row count is proven small.
-
-    Beyond the bound the frame is returned unhinted, and adaptive execution picks a
-    shuffle join (splitting skewed partitions) from run-time sizes.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Redistribute rows round-robin when the input has fewer partitions than cores.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablework.operators.relational import latest_per_key
+from tablework.sources.partitioned import read_partitioned
 
 _LOG_SCHEMA = StructType([StructField("version", LongType(), False),
                           StructField("path", StringType(), False)])
@@ -40,10 +41,7 @@ class CurrentTable:
         return f"{self.root}/_versions"
 
     def _latest(self) -> tuple[int, str] | None:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception:
-            return None
+        log = read_partitioned(self.spark, self._log_path, _LOG_SCHEMA)
         row = log.orderBy(F.col("version").desc()).first()
         return None if row is None else (int(row["version"]), row["path"])
 

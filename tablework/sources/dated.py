@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablework.functions.dates import as_date
+
 
 def _iso(d: str | _dt.date) -> str:
-    return d.isoformat() if isinstance(d, _dt.date) else _dt.date.fromisoformat(d).isoformat()
+    return as_date(d).isoformat()
 
 
 def date_list(start: str | _dt.date, end: str | _dt.date) -> list[str]:
     """Every ``yyyy-MM-dd`` day from ``start`` to ``end``, both included; reversed bounds
     give an empty list; a malformed bound raises."""
-    a = _dt.date.fromisoformat(_iso(start))
-    b = _dt.date.fromisoformat(_iso(end))
+    a, b = as_date(start), as_date(end)
     return [(a + _dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 

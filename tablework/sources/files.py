@@ -81,7 +81,8 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str], whole_text: bool
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(paths if isinstance(paths, str) else list(paths), wholetext=whole_text)
-    path = F.col("_metadata.file_path")
+    # Spark reports paths as URIs; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if root is not None:
         # Spark reports local files as file: URIs; compare both sides without the scheme.
         bare_root = re.sub(r"^file:/+", "/", root.rstrip("/")) + "/"

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _normalize(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    return "/" + p.strip("/")
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full, decoded form of a path: with scheme, absolute, without percent signs for
+    other characters. ``encoded`` paths are URIs, as Spark lists input files."""
+    jvm = spark._jvm
+    where = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
 
 
 def scratch_path(root: str, name: str) -> str:
@@ -29,8 +28,9 @@ def stage_write(df: DataFrame, root: str, name: str, fail_if_exists: bool = Fals
     would lose the data being read.
     """
     path = scratch_path(root, name)
-    target = _normalize(path) + "/"
-    if any(_normalize(f).startswith(target) for f in df.inputFiles()):
+    spark = df.sparkSession
+    target = _qualified(spark, path) + "/"
+    if any(_qualified(spark, f, encoded=True).startswith(target) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite scratch table {name!r}: the input reads it")
     df.write.mode("errorifexists" if fail_if_exists else "overwrite").parquet(path)
     return path

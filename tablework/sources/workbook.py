@@ -20,17 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tablework.session import broadcast_if_bounded
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
-# File-to-sheet lookups up to this many rows are broadcast.
-MAX_BROADCAST_SHEET_ROWS = 1_000_000
-
-
 def _text_of(elem) -> str:
     return "".join(t.text or "" for t in elem.iter(f"{{{_NS['m']}}}t"))
 
@@ -57,12 +52,9 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
 
 
 def _number_text(v: str) -> str:
-    # Whole numbers stored as floats ("12.0") read back as "12".
-    try:
-        f = float(v)
-    except ValueError:
-        return v
-    return str(int(f)) if f.is_integer() and "e" not in v.lower() else v
+    # Whole numbers stored as floats ("12.0") read back as "12"; digits are never rounded.
+    whole = re.fullmatch(r"(-?\d+)\.0*", v)
+    return whole[1] if whole else v
 
 
 def read_sheet_cells(data: bytes, sheet: str | None) -> tuple[str, dict[int, dict[str, str]]]:
@@ -79,6 +71,8 @@ def read_sheet_cells(data: bytes, sheet: str | None) -> tuple[str, dict[int, dic
         root = ET.fromstring(zf.read(paths[name]))
     rows: dict[int, dict[str, str]] = {}
     for row in root.iter(f"{{{_NS['m']}}}row"):
+        if row.get("r"):
+            rows.setdefault(int(row.get("r")), {})
         for c in row.findall("m:c", _NS):
             m = _CELL_REF.match(c.get("r", ""))
             if not m:
@@ -145,7 +139,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
         # shuffled for the lookup.
         mapping = sheets.select(F.concat(F.lit(root_bare), F.col("file_name")).alias("path"),
                                 F.col("sheet_name").alias("__sheet")).distinct()
-        files = files.join(broadcast_if_bounded(mapping, MAX_BROADCAST_SHEET_ROWS), "path", "left")
+        files = files.join(mapping, "path", "left")
     else:
         files = files.withColumn("__sheet", F.lit(sheets).cast("string"))
     # Each file is decoded whole inside a single task; a task holds at most one input

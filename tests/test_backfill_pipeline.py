@@ -54,7 +54,7 @@ def test_pipeline_runs_and_saves(spark, tmp_root):
                           "k int, name string, kind string").write.parquet(tmp_root + "/ev")
     spark.createDataFrame([(1, "US"), (2, "US"), (3, "DE")], "k int, country string").write.parquet(tmp_root + "/dim")
     steps = [{"op": "load", "tables": {"ev": tmp_root + "/ev", "dim": tmp_root + "/dim"}},
-             {"op": "join", "right": "dim", "on": ["k"], "how": "inner", "broadcast_max_rows": 10},
+             {"op": "join", "right": "dim", "on": ["k"], "how": "inner"},
              {"op": "filter", "condition": "kind = 'buy'"},
              {"op": "sql", "query": "SELECT country, k FROM df WHERE k < 5; "},
              {"op": "groupby", "columns": ["country"]}, {"op": "count"},

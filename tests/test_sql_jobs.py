@@ -47,7 +47,8 @@ def test_run_report_labels(spark, tmp_root):
                                   ("big", "SELECT id AS value FROM five WHERE id >= :lo", None)],
                           tmp_root + "/rep", args={"lo": 3})
     assert [tuple(r) for r in manifest.collect()] == [(1, "all", "every row", 5), (2, "big", None, 2)]
-    assert spark.read.parquet(tmp_root + "/rep/big").columns == ["VALUE"]
+    paths = {r.label: r.path for r in spark.read.parquet(tmp_root + "/rep/_manifest").collect()}
+    assert spark.read.parquet(paths["big"]).columns == ["VALUE"]
     with pytest.raises(ValueError):
         run_report(spark, [("a", "SELECT 1", None), ("a", "SELECT 2", None)], tmp_root + "/dup")
     with pytest.raises(StatementError) as err:
@@ -66,7 +67,8 @@ def test_sql_job_runner_types(spark, tmp_root):
 
 def test_report_replaces_previous_report(spark, tmp_root):
     spark.range(4).createOrReplaceTempView("four")
-    run_report(spark, [("n", "SELECT id FROM four", "first")], tmp_root + "/rep")
+    run_report(spark, [("n", "SELECT id FROM four", "first"), ("gone", "SELECT 1", None)], tmp_root + "/rep")
     manifest = run_report(spark, [("n", "SELECT id FROM four WHERE id > 1", "second")], tmp_root + "/rep")
     assert [tuple(r) for r in manifest.collect()] == [(1, "n", "second", 2)]
-    assert spark.read.parquet(tmp_root + "/rep/n").count() == 2
+    stored = spark.read.parquet(tmp_root + "/rep/_manifest").collect()
+    assert [r.label for r in stored] == ["n"] and spark.read.parquet(stored[0].path).count() == 2

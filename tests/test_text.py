@@ -74,7 +74,7 @@ def test_replace_many_matches_python_model(spark, olds, values):
 
 
 def test_long_rule_lists_fold_the_same_way(spark):
-    rules = [(f"w{i}", f"w{i + 1}") for i in range(T.NESTED_RULES_MAX + 50)] + [("a.b", "$1"), ("W", "v")]
+    rules = [(f"w{i}", f"w{i + 1}") for i in range(250)] + [("a.b", "$1"), ("W", "v")]
     values = ["w0 and W0 a.b", "nothing", None, "w7w3"]
     got = col_values(spark, values, lambda c: T.replace_many(c, rules))
     assert got == [python_replace(v, rules) if v is not None else None for v in values]
