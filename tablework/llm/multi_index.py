@@ -82,13 +82,14 @@ def usable(vector: str) -> F.Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
-            k: int = 5, sample: int = 20_000, cell_rows: int = 400, enough: int = 12_000) -> DataFrame:
+            k: int = 5, sample: int = 20_000, cell_rows: int = 200, share: float = 0.55) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``: (query_id, rank, key, score).
 
     Both hold ``key`` and ``vector``; a query doesn't find its own key. ``score`` is the
     cosine in double precision; ties go to the smaller key. Centroids come from at most
     ``sample`` vectors; every vector is indexed, in cells of ``cell_rows`` on average.
-    A query sees cells with at least ``enough`` vectors. Of equal vectors only the
+    A query sees cells with at least this ``share`` of all vectors: recall follows it, and
+    vectors without clear clusters need half of all for nine in ten neighbours. Of equal vectors only the
     first ``k + 1`` keys can be in a result, so the others are left out beforehand.
     Vectors that aren't ``usable``, or differ in length from most, take no part.
     """
@@ -99,6 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     rows = (vectors.select(key, vector).where(fits).withColumn("__n", F.row_number().over(equal))
             .where(F.col("__n") <= k + 1).drop("__n"))
     total = length["count"] if length else 0
+    enough = int(np.ceil(share * total))
     learned = _matrix(vectors.where(fits).select(vector, F.xxhash64(key).alias("__h")).orderBy("__h").limit(sample)
                       .select(vector).toArrow().column(0)) if total else np.ones((1, 2))
     learned, half = _unit(learned), learned.shape[1] // 2

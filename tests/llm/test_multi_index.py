@@ -17,7 +17,7 @@ def test_recall_and_odd_vectors(spark):
     odd = [(2000, None, ""), (2001, [0.0] * 8, ""), (2002, [float("nan")] * 8, ""), (2003, [None] + [1.0] * 7, ""),
            (2004, [float("inf")] * 8, ""), (2005, [1.0, 2.0], ""), (2006, [], "")]
     vectors = spark.createDataFrame(rows + odd, SCHEMA)
-    found = nearest(vectors, vectors.where("vec_id % 50 = 0"), sample=800, cell_rows=50, enough=500).collect()
+    found = nearest(vectors, vectors.where("vec_id % 50 = 0"), sample=800, cell_rows=50, share=0.4).collect()
     d = x.astype(np.float64)
     cosine = d @ d.T / np.linalg.norm(d, axis=1) / np.linalg.norm(d, axis=1)[:, None]
     hits = 0
