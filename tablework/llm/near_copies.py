@@ -7,8 +7,8 @@ of similar sets. Documents that agree in a whole band of registers are compared:
 likelihood of their registers gives an estimate, and the full sets decide.
 
 Large groups need no comparison of all pairs. Where many documents share a band value, the
-most central one leads and the others are compared with it; those not linked to it stay and
-elect a new leader, until few are left. Few documents are all compared with each other.
+most central ones lead and the others are compared with them; those linked to none stay and
+elect more leaders, until all have met one. Few documents are all compared with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, ShortType
 
@@ -28,6 +28,8 @@ REGISTERS, BAND = 80, 4
 BASE, RATE, TOP = 1.02, 20.0, 3000
 #: Up to this many documents of one band value are all compared with each other.
 FEW = 32
+#: Of more documents, so many lead at first, and four times as many in each further round.
+LEADERS = 4
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -160,15 +162,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     texts = docs.select(F.col(key).alias("first"), text).join(chosen.select("first", "cls"), "first").dropDuplicates(["cls"])
     sets = saved(_sets(texts, text, words).join(chosen.select("cls", "n", "r"), "cls"), "sets")
 
-    links = None
+    links, leading = None, LEADERS
     while True:
-        leaders = members.groupBy("band").agg(F.max(F.struct("central", "cls")).alias("top"), F.count("*").alias("size"))
-        many = leaders.where(F.col("size") > FEW).select("band", F.col("top.cls").alias("leader"))
-        few = members.join(leaders.where(F.col("size") <= FEW).select("band"), "band")
-        led = members.join(many, "band")
-        pairs = (led.where("cls <> leader").select(F.col("cls").alias("a"), F.col("leader").alias("b"))
-                 .union(few.select("band", F.col("cls").alias("a")).join(few.select("band", F.col("cls").alias("b")), "band")
-                        .where("a < b").select("a", "b")).distinct())
+        order = Window.partitionBy("band").orderBy(F.desc("central"), "cls")
+        sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+        leaders = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(FEW, leading))
+                   .join(sizes, "band").where((F.col("size") <= FEW) | (F.col("rank") <= leading))
+                   .select("band", F.col("cls").alias("leader")))
+        led = members.join(leaders, "band").where("cls <> leader")
+        pairs = led.select(F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b")).distinct()
         known = sets.select(F.col("cls").alias("a"), F.col("n").alias("n_a"), F.col("r").alias("r_a"))
         other = sets.select(F.col("cls").alias("b"), F.col("n").alias("n_b"), F.col("r").alias("r_b"))
         pairs = saved(_likely(pairs.join(known, "a").join(other, "b"), percent / 100 - 0.25), "pairs")
@@ -176,14 +178,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
                 .join(sets.select(F.col("cls").alias("b"), F.col("shingles").alias("s_b")), "b"))
         new = saved(full.where(similar(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"), "links")
         links = new if links is None else links.union(new)
-        if many.isEmpty():
+        # Leaders have met everyone; whoever is linked to one belongs with it.
+        done = leaders.select("band", F.col("leader").alias("cls")).union(
+            led.select("band", "cls", F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b"))
+            .join(new, ["a", "b"], "left_semi").select("band", "cls"))
+        rest = members.join(done, ["band", "cls"], "left_anti")
+        several = rest.groupBy("band").agg(F.count("*").alias("left")).where("left > 1").select("band")
+        members, leading = saved(rest.join(several, "band").select("band", "cls", "central"), "bands"), leading * 4
+        if members.isEmpty():
             break
-        roots = components(links, "a", "b")
-        at = roots.select(F.col("node").alias("cls"), "root")
-        top = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-        rest = (led.join(at, "cls", "left").join(top, "leader", "left")
-                .where(F.coalesce("root", "cls") != F.coalesce("leader_root", "leader")))
-        members = saved(rest.select("band", "cls", "central"), "bands")
 
     roots = components(links, "a", "b")
     named = (classes.select("cls", "first").join(roots.withColumnRenamed("node", "cls"), "cls", "left")

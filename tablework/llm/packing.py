@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import bisect
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,27 +22,56 @@ from tablework.operators.intervals import rank_within_groups
 from tablework.session import new_scratch_dir
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
-#: Words whose ids a Python process remembers, then starts anew.
-MOST_WORDS = 300_000
-_known: dict[str, dict[str, bytes]] = {}
+#: Words whose ids a task remembers, then starts anew.
+MOST_WORDS = 200_000
 
 
-def token_ids(texts: list[str | None], tokenizer: object, known: dict[str, bytes]) -> Iterator[bytes]:
-    """Little-endian 32-bit ids of each text.
+class WordIds:
+    """Token ids of texts, word by word.
 
-    The tokenizer never joins characters across ASCII white space, so each word is
-    tokenised once and remembered in ``known``.
+    The tokenizer lower-cases texts and never joins characters across ASCII white space, so
+    each word is tokenised once and remembered. Words of letters only are one unit for the
+    tokenizer and end in a token of their own kind; many of them share one call.
     """
-    for text in texts:
-        words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > MOST_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+
+    def __init__(self, tokenizer: object) -> None:
+        self.tokenizer, self.known = tokenizer, {}
+        vocabulary = tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, new: set[str]) -> None:
+        ends = [w for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()]
+        stems = {w[:-1] for w in ends}.union((",", "."), new.difference(ends)).difference(self.known)
+        plain = [w for w in stems if w.isalpha()]
+        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        for group, code in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            raw, at = code.tobytes(), 0
+            for word, end in zip(group, ((np.flatnonzero(self.last[code]) + 1) * 4).tolist(), strict=True):
+                self.known[word], at = raw[at:end], end
+        other = list(stems.difference(plain))
+        self.known.update(zip(other, (c.tobytes() for c in self._encode(other)), strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ends)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def of(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        for i in range(0, len(texts), 100):
+            split = [_words(t) for t in texts[i:i + 100]]
+            new = set().union(*split).difference(self.known)
+            if new:
+                if len(self.known) + len(new) > MOST_WORDS:
+                    self.known, new = {}, set().union(*split)
+                self._learn(new)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+
+
+def _words(text: str | None) -> list[str]:
+    lower = (text or "").encode("utf-8", "replace").lower().decode()
+    return lower.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", length: int = 4096,
@@ -59,11 +88,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", leng
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), _known.setdefault(tokenizer_file, {})
+        words = WordIds(Tokenizer.from_file(tokenizer_file))
         for batch in batches:
             rows, pieces = [], []
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
-            for row, ids in enumerate(token_ids(texts, tokenizer, known)):
+            for row, ids in enumerate(words.of(texts)):
                 ids += last
                 total = len(ids) // 4
                 for a in range(0, total, length):
