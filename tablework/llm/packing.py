@@ -8,6 +8,8 @@ sequences so far, and whole classes of equal sequences are handled at once. The
 from __future__ import annotations
 
 import bisect
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +25,8 @@ from tablework.session import new_scratch_dir
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 #: Words whose ids a task remembers, then starts anew.
-MOST_WORDS = 200_000
+MOST_WORDS = 400_000
+_MARKS = frozenset(string.punctuation)
 
 
 class WordIds:
@@ -31,7 +34,8 @@ class WordIds:
 
     The tokenizer lower-cases texts and never joins characters across ASCII white space, so
     each word is tokenised once and remembered. Words of letters only are one unit for the
-    tokenizer and end in a token of their own kind; many of them share one call.
+    tokenizer and end in a token of their own kind; many of them share one call. Marks that
+    follow such a word are a unit of their own.
     """
 
     def __init__(self, tokenizer: object) -> None:
@@ -41,9 +45,11 @@ class WordIds:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, new: set[str]) -> None:
-        ends = [w for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()]
-        stems = {w[:-1] for w in ends}.union((",", "."), new.difference(ends)).difference(self.known)
-        plain = [w for w in stems if w.isalpha()]
+        cut = ((w, w.rstrip(string.punctuation)) for w in new if w[-1:] in _MARKS)
+        ends = [(w, stem, w[len(stem):]) for w, stem in cut if _letters(stem)]
+        stems = new.difference([w for w, _, _ in ends])
+        stems = stems.union([s for _, s, _ in ends], {m for _, _, m in ends}).difference(self.known)
+        plain = [w for w in stems if _letters(w)]
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         for group, code in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
             raw, at = code.tobytes(), 0
@@ -51,7 +57,7 @@ class WordIds:
                 self.known[word], at = raw[at:end], end
         other = list(stems.difference(plain))
         self.known.update(zip(other, (c.tobytes() for c in self._encode(other)), strict=True))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ends)
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in ends)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,8 +75,15 @@ class WordIds:
                 yield b"".join(map(self.known.__getitem__, words))
 
 
+def _letters(word: str) -> bool:
+    """Whether a word has letters only, also once it is composed and lower-cased."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def _words(text: str | None) -> list[str]:
-    lower = (text or "").encode("utf-8", "replace").lower().decode()
+    lower = (text or "").encode("utf-8", "replace")
+    # Special tokens such as <|name|> are told apart by case.
+    lower = (lower if b"<|" in lower else lower.lower()).decode()
     return lower.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
