@@ -28,8 +28,8 @@ REGISTERS, BAND = 80, 4
 BASE, RATE, TOP = 1.02, 20.0, 3000
 #: Up to this many documents of one band value are all compared with each other.
 FEW = 32
-#: Of more documents, so many lead at first, and four times as many in each further round.
-LEADERS = 4
+#: Of more documents, so many lead at first, and ``GROWTH`` times as many in each further round.
+LEADERS, GROWTH = 4, 16
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -184,7 +184,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
             .join(new, ["a", "b"], "left_semi").select("band", "cls"))
         rest = members.join(done, ["band", "cls"], "left_anti")
         several = rest.groupBy("band").agg(F.count("*").alias("left")).where("left > 1").select("band")
-        members, leading = saved(rest.join(several, "band").select("band", "cls", "central"), "bands"), leading * 4
+        members, leading = saved(rest.join(several, "band").select("band", "cls", "central"), "bands"), leading * GROWTH
         if members.isEmpty():
             break
 
