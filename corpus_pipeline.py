@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens as pieces of training sequences."""
+    """The documents' token ids as pieces of training sequences."""
     pieces = cut_documents(docs.select("doc_id", "text"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return pack(pieces, ["doc_id", "start", "ids_crc32"])
 

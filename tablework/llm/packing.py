@@ -23,7 +23,9 @@ from tablework.llm import textarrays as ta
 from tablework.operators.intervals import rank_within_groups
 from tablework.session import new_scratch_dir
 
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+#: Bytes of ids that a task gathers before it passes them on.
+MOST_BYTES = 1 << 25
 #: Words whose ids a task remembers, then starts anew.
 MOST_WORDS = 400_000
 _MARKS = frozenset(string.punctuation)
@@ -92,33 +94,40 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", leng
     """Tokenise whole texts, end each with ``end_id`` and cut it at multiples of ``length``.
 
     One row per piece, with the other columns of ``docs``: ``start`` (ids before it),
-    ``length``, ``ids_crc32`` and ``doc_tokens``. A NULL or empty text has one piece, the
-    end id.
+    ``length``, ``ids_crc32``, ``doc_tokens`` and ``ids``, the token ids as little-endian
+    32-bit numbers. A NULL or empty text has one piece, the end id.
     """
-    keep = [c for c in docs.columns if c not in (text, "start", "length", "ids_crc32", "doc_tokens")]
+    new = [column.split(" ") for column in PIECES.split(", ")]
+    keep = [c for c in docs.columns if c != text and c not in dict(new)]
     last = np.array([end_id], "<u4").tobytes()
 
+    def rows_of(batch: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+        row, *numbers = np.array([p[:-1] for p in pieces], np.int64).reshape(-1, len(new)).T
+        columns = [*numbers, pa.array([p[-1] for p in pieces], pa.binary())]
+        return ta.with_columns(batch.take(pa.array(row)), keep, {name: c for (name, _), c in zip(new, columns, strict=True)})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         words = WordIds(Tokenizer.from_file(tokenizer_file))
         for batch in batches:
-            rows, pieces = [], []
+            pieces, held = [], 0
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
             for row, ids in enumerate(words.of(texts)):
                 ids += last
                 total = len(ids) // 4
                 for a in range(0, total, length):
                     part = ids[4 * a:4 * (a + length)]
-                    rows.append(row)
-                    pieces.append((a, len(part) // 4, zlib.crc32(part), total))
-            columns = np.array(pieces, np.int64).reshape(-1, 4).T
-            yield ta.with_columns(batch.take(pa.array(rows, pa.int64())), keep, dict(
-                zip(("start", "length", "ids_crc32", "doc_tokens"), columns, strict=True)))
+                    pieces.append((row, a, len(part) // 4, zlib.crc32(part), total, part))
+                    held += len(part)
+                    if held >= MOST_BYTES:
+                        yield rows_of(batch, pieces)
+                        pieces, held = [], 0
+            yield rows_of(batch, pieces)
 
     schema = docs.select(*keep).schema
-    for column in PIECES.split(", "):
-        schema = schema.add(*column.split(" "))
+    for name, kind in new:
+        schema = schema.add(name, kind)
     return docs.select(*keep, text).mapInArrow(cut, schema)
 
 
@@ -184,27 +193,29 @@ def pack(pieces: DataFrame, order: list[str], length: int = 4096) -> DataFrame:
 
     Every piece gets a place of its own; sequences hold at most ``length`` tokens, without
     gaps from 0 on. The columns ``order`` tell pieces apart. The pieces are written to the
-    shared scratch folder first, so that documents are tokenised once.
+    shared scratch folder first, so that documents are tokenised once. Only ``order`` is
+    sorted; the other columns, such as the ids, join the places afterwards.
     """
     spark = pieces.sparkSession
     path = new_scratch_dir(spark, "pieces")
-    pieces.drop("sequence_id", "offset").write.parquet(path)
-    pieces = spark.read.schema(pieces.drop("sequence_id", "offset").schema).parquet(path)
+    pieces = pieces.drop("sequence_id", "offset").withColumn("__piece", F.monotonically_increasing_id())
+    pieces.write.parquet(path)
+    pieces = spark.read.schema(pieces.schema).parquet(path)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     shared = spark.sparkContext.broadcast(packing_patterns(counts, length))
-    ranked = rank_within_groups(pieces, ["length"], order, name="__rank", kind="long")
-    keep = pieces.columns
+    ranked = rank_within_groups(pieces.select(*dict.fromkeys(["__piece", "length", *order])), ["length"], order,
+                                name="__rank", kind="long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = shared.value
         for batch in batches:
-            lengths, ranks = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "__rank"))
+            lengths, ranks = (batch.column(i).to_numpy() for i in (1, 2))
             at = np.searchsorted(slots.key, (lengths << 44) + ranks - 1, side="right") - 1
-            yield ta.with_columns(batch, keep, {"sequence_id": slots.sequence[at] + ranks - 1,
-                                                "offset": slots.offset[at]})
+            yield ta.with_columns(batch, ["__piece"], {"sequence_id": slots.sequence[at] + ranks - 1,
+                                                       "offset": slots.offset[at]})
 
-    schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.select(*keep, "__rank").mapInArrow(place, schema)
+    placed = ranked.select("__piece", "length", "__rank").mapInArrow(place, "__piece long, sequence_id long, offset long")
+    return pieces.join(placed, "__piece").drop("__piece")
 
 
 def padding(packed: DataFrame, length: int = 4096) -> DataFrame:

@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = cut_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
                            f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     packed = pack(pieces, ["doc_id", "start", "ids_crc32"])
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
