@@ -4,11 +4,15 @@ Texts become templates: numbers, names and units give way to placeholders of the
 Windows of five template words are matched by hash. Where they match, the values that the
 placeholders stand for must correspond one way throughout: each value of the question has
 one value in the document. A question counts as found when enough of its windows are.
+
+Names are told by their capitals, which a copy in other letters lacks or has everywhere. So
+windows with names are matched a second time with the names spelled out, whatever their case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +30,27 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "k
 FILTER_BITS = 1 << 24
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of concatenated texts: its template hash and, for a placeholder, the hash
-    of what it stands for (else 0); and the offsets of each text's words. Marks are left
-    out. A word is a number if it has a digit, a unit if it is one after a number, a name
-    if it has a capital letter that no sentence start explains."""
+def _without_case(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenated texts with their case folded by Unicode's rules, and their new offsets."""
+    if not (data >= 128).any():
+        return ta.LOWER[data], offsets
+    texts = [data[a:b].tobytes().decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+             for a, b in pairwise(offsets.tolist())]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of concatenated texts: its template hash, the same with names spelled out,
+    and for a placeholder the hash of what it stands for (else 0); and the offsets of each
+    text's words. Marks are left out. A word is a number if it has a digit, a unit if it is
+    one after a number, a name if it has a capital letter that no sentence start explains."""
     starts, ends, words = ta.runs(data, offsets, split_marks=True)
+    none = np.zeros(0, np.uint64)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), words
+        return none, none, none.view(np.int64), words
+    # Folding case neither joins nor splits words.
+    folded, cuts = _without_case(data, offsets)
+    first, last, _ = ta.runs(folded, cuts, split_marks=True)
     lead = data[starts]
     letters = ta._CLASS[lead] == 1
     stops = np.isin(data[ends - 1], np.frombuffer(b".!?:|", np.uint8)) & ~letters
@@ -45,15 +62,16 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     kept = np.concatenate([[0], np.cumsum(letters)])
     starts, ends, lead, opening = starts[letters], ends[letters], lead[letters], opening[letters]
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), kept[words]
+        return none, none, none.view(np.int64), kept[words]
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    h = ta.word_hashes(ta.LOWER[data], starts, ends)
+    h = ta.word_hashes(folded, first[letters], last[letters])
     number = digits[ends] > digits[starts]
     after_number = np.concatenate([[False], number[:-1]])
     unit = after_number & np.isin(h, _unit_hashes())
     name = (lead >= 65) & (lead <= 90) & ~opening & ~number
     kind = np.select([number, unit, name], [1, 2, 3], 0)
-    return np.where(kind > 0, kind.astype(np.uint64), h), np.where(kind > 0, h, 0).astype(np.uint64).view(np.int64), kept[words]
+    word = np.where(kind > 0, kind.astype(np.uint64), h)
+    return word, np.where(name, h, word), np.where(kind > 0, h, 0).astype(np.uint64).view(np.int64), kept[words]
 
 
 def _unit_hashes() -> np.ndarray:
@@ -67,23 +85,27 @@ def _windows(frame: DataFrame, key: str, text: str, wanted: object = None) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in ta.text_slices(batch.column(1), 1 << 19):
-                word, value, per_text = templates(data, offsets)
+                word, spelled, value, per_text = templates(data, offsets)
                 total = np.maximum(np.diff(per_text) - WINDOW + 1, 0)
-                rows = np.repeat(np.arange(len(total)), total)
-                pos = np.arange(total.sum()) - np.repeat(np.cumsum(total) - total, total)
-                at = per_text[rows] + pos
-                h = np.zeros(len(at), np.uint64)
-                for j in range(WINDOW):
-                    h = h * np.uint64(0x9E3779B97F4A7C15) + word[at + j]
-                h = ta.mix(h)
-                if wanted is not None:
-                    keep = wanted.value[h % np.uint64(FILTER_BITS)]
-                    rows, pos, at, h = rows[keep], pos[keep], at[keep], h[keep]
-                values = pa.FixedSizeListArray.from_arrays(
-                    pa.array(value[(at[:, None] + np.arange(WINDOW)).ravel()]), WINDOW).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + rows)), pa.array(h.view(np.int64)), pa.array(pos),
-                     pa.array(total[rows]), values], names=[key, "hash", "pos", "count", "stands_for"])
+                text_row = np.repeat(np.arange(len(total)), total)
+                place = np.arange(total.sum()) - np.repeat(np.cumsum(total) - total, total)
+                start, before = per_text[text_row] + place, None
+                for form, stands_for in ((word, value), (spelled, np.where(word == spelled, value, 0))):
+                    h = np.zeros(len(start), np.uint64)
+                    for j in range(WINDOW):
+                        h = h * np.uint64(0x9E3779B97F4A7C15) + form[start + j]
+                    h = ta.mix(h)
+                    # Windows without names are the same in both forms.
+                    keep = np.ones(len(h), bool) if before is None else h != before
+                    before = h
+                    if wanted is not None:
+                        keep &= wanted.value[h % np.uint64(FILTER_BITS)]
+                    rows, pos, at, h = text_row[keep], place[keep], start[keep], h[keep]
+                    values = pa.FixedSizeListArray.from_arrays(
+                        pa.array(stands_for[(at[:, None] + np.arange(WINDOW)).ravel()]), WINDOW).cast(pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + rows)), pa.array(h.view(np.int64)), pa.array(pos),
+                         pa.array(total[rows]), values], names=[key, "hash", "pos", "count", "stands_for"])
 
     schema = frame.select(key).schema.add("hash", "long").add("pos", "long").add("count", "long")
     return frame.select(key, text).mapInArrow(cut, schema.add("stands_for", ArrayType(LongType())))
@@ -95,8 +117,8 @@ def find_questions(docs: DataFrame, questions: DataFrame, key: str = "doc_id", i
 
     At least ``share`` of the question's windows are in the document, along runs within
     which placeholders correspond. ``same_values`` tells an exact copy from one with other
-    values. Rows with equal keys are judged together; NULL texts, NULL keys and questions
-    of fewer than five words are never found.
+    values; upper and lower case don't matter for it. Rows with equal keys are judged
+    together; NULL texts, NULL keys and questions of fewer than five words are never found.
     """
     spark = docs.sparkSession
     asked = _windows(questions.where(F.col(item).isNotNull()), item, text)
