@@ -9,6 +9,11 @@ likelihood of their registers gives an estimate, and the full sets decide.
 Large groups need no comparison of all pairs. Where many documents share a band value, the
 most central ones lead and the others are compared with them; those linked to none stay and
 elect more leaders, until all have met one. Few documents are all compared with each other.
+
+A document may be linked to one that has left with its leader. The share that two sets don't
+have in common is a distance, so such a document is at most twice as far from that leader as
+a link allows. Those that lie so near, and aren't in the leader's component anyway, are
+compared with all documents linked to the leader.
 """
 
 from __future__ import annotations
@@ -30,6 +35,10 @@ BASE, RATE, TOP = 1.02, 20.0, 3000
 FEW = 32
 #: Of more documents, so many lead at first, and ``GROWTH`` times as many in each further round.
 LEADERS, GROWTH = 4, 16
+#: Documents on either side that one task compares at a time.
+BLOCK = 2000
+#: How far an estimate may fall short of a similarity that it stands for.
+SLACK = 0.25
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -122,16 +131,62 @@ def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose registers make a similarity of ``least`` or more plausible."""
+    """Pairs (a, b) with their ``likely`` similarity by registers, if it is ``least`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                values = [b.column(i).flatten().to_numpy().reshape(-1, REGISTERS) for i in (4, 5)]
-                found = estimate(*values, b.column(2).to_numpy(), b.column(3).to_numpy())
-                yield pa.RecordBatch.from_arrays(b.columns[:2], names=["a", "b"]).filter(pa.array(found >= least))
+                values = [b.column(i).flatten().to_numpy().reshape(-1, REGISTERS) for i in (6, 7)]
+                found = estimate(*values, b.column(4).to_numpy(), b.column(5).to_numpy())
+                yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(found)], names=[
+                    "a", "b", "a_leads", "b_leads", "likely"]).filter(pa.array(found >= least))
+
+    return pairs.select("a", "b", "a_leads", "b_leads", "n_a", "n_b", "r_a", "r_b").mapInArrow(
+        run, "a long, b long, a_leads boolean, b_leads boolean, likely double")
+
 
-    return pairs.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(run, "a long, b long")
+def _around_leaders(met: DataFrame, links: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of a document near a leader and one linked to that leader, if they share
+    a band and their likely similarity is ``least`` or more.
+
+    ``met`` has each ``leader`` with the documents ``cls`` near it. Those in its component
+    already are left out.
+    """
+    of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    near = saved(met.join(of("leader"), "leader").join(of("cls"), "cls", "left")
+                 .where("leader_root <> coalesce(cls_root, cls)").select("leader", "cls").distinct(), "near")
+    linked = saved(links.select(F.col("a").alias("leader"), F.col("b").alias("cls"))
+                   .union(links.select(F.col("b").alias("leader"), F.col("a").alias("cls")))
+                   .join(near.select("leader").distinct(), "leader", "left_semi").distinct(), "linked")
+    blocks = lambda frame, name: frame.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    grid = blocks(near, "rows").join(blocks(linked, "columns"), "leader")
+
+    def side(frame: DataFrame, own: str, other: str) -> DataFrame:
+        """Each document in its own block, once for every block of the other side."""
+        # New names, as both sides take these columns from one table.
+        values = sets.select("cls", F.col("n").alias(f"n_{own}"), F.col("r").alias(f"r_{own}"))
+        return (frame.join(grid, "leader").join(values, "cls")
+                .withColumn(own[:-1], F.pmod(F.xxhash64("cls"), own))
+                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+                .select("leader", "row", "column", "cls", f"n_{own}", f"r_{own}"))
+
+    def compare(one: pa.Table, many: pa.Table) -> pa.Table:
+        (a, n_a, r_a), (b, n_b, r_b) = (
+            (t["cls"].to_numpy(), t[f"n_{own}"].to_numpy(), t[f"r_{own}"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS))
+            for t, own in ((one, "rows"), (many, "columns")))
+        found = [(a[:0], b[:0])]
+        for i in range(len(a) if len(b) else 0):
+            j = np.flatnonzero((r_b == r_a[i]).reshape(len(b), -1, BAND).all(axis=2).any(axis=1))
+            if len(j):
+                j = j[estimate(np.broadcast_to(r_a[i], (len(j), REGISTERS)), r_b[j], np.full(len(j), n_a[i]), n_b[j]) >= least]
+            found.append((np.full(len(j), a[i]), b[j]))
+        x, y = (np.concatenate(c) for c in zip(*found, strict=True))
+        return pa.table({"a": np.maximum(x, y), "b": np.minimum(x, y)})
+
+    keys = ["leader", "row", "column"]
+    return (side(near, "rows", "columns").groupBy(*keys)
+            .cogroup(side(linked, "columns", "rows").groupBy(*keys))
+            .applyInArrow(compare, "a long, b long").distinct())
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -162,21 +217,32 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     texts = docs.select(F.col(key).alias("first"), text).join(chosen.select("first", "cls"), "first").dropDuplicates(["cls"])
     sets = saved(_sets(texts, text, words).join(chosen.select("cls", "n", "r"), "cls"), "sets")
 
-    links, leading = None, LEADERS
+    def linked(pairs: DataFrame) -> DataFrame:
+        full = (pairs.join(sets.select(F.col("cls").alias("a"), F.col("shingles").alias("s_a")), "a")
+                .join(sets.select(F.col("cls").alias("b"), F.col("shingles").alias("s_b")), "b"))
+        return saved(full.where(similar(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"), "links")
+
+    least = percent / 100 - SLACK
+    links, met, leading = None, None, LEADERS
     while True:
         order = Window.partitionBy("band").orderBy(F.desc("central"), "cls")
         sizes = members.groupBy("band").agg(F.count("*").alias("size"))
         leaders = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(FEW, leading))
                    .join(sizes, "band").where((F.col("size") <= FEW) | (F.col("rank") <= leading))
-                   .select("band", F.col("cls").alias("leader")))
+                   .select("band", F.col("cls").alias("leader"), (F.col("size") > FEW).alias("leads")))
         led = members.join(leaders, "band").where("cls <> leader")
-        pairs = led.select(F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b")).distinct()
+        pairs = (led.groupBy(F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b"))
+                 .agg(F.max(F.expr("leads and leader > cls")).alias("a_leads"),
+                      F.max(F.expr("leads and leader < cls")).alias("b_leads")))
         known = sets.select(F.col("cls").alias("a"), F.col("n").alias("n_a"), F.col("r").alias("r_a"))
         other = sets.select(F.col("cls").alias("b"), F.col("n").alias("n_b"), F.col("r").alias("r_b"))
-        pairs = saved(_likely(pairs.join(known, "a").join(other, "b"), percent / 100 - 0.25), "pairs")
-        full = (pairs.join(sets.select(F.col("cls").alias("a"), F.col("shingles").alias("s_a")), "a")
-                .join(sets.select(F.col("cls").alias("b"), F.col("shingles").alias("s_b")), "b"))
-        new = saved(full.where(similar(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"), "links")
+        # Of pairs with a leader, those at up to twice the distance of a link are kept too.
+        pairs = _likely(pairs.join(known, "a").join(other, "b"), min(least, 2 * percent / 100 - 1 - SLACK))
+        pairs = saved(pairs.where((F.col("likely") >= least) | F.col("a_leads") | F.col("b_leads")), "pairs")
+        new = linked(pairs.where(F.col("likely") >= least).select("a", "b"))
+        near = pairs.where("a_leads").select(F.col("a").alias("leader"), F.col("b").alias("cls")).union(
+            pairs.where("b_leads").select(F.col("b").alias("leader"), F.col("a").alias("cls")))
+        met = near if met is None else met.union(near)
         links = new if links is None else links.union(new)
         # Leaders have met everyone; whoever is linked to one belongs with it.
         done = leaders.select("band", F.col("leader").alias("cls")).union(
@@ -189,6 +255,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
             break
 
     roots = components(links, "a", "b")
+    more = linked(_around_leaders(met, links, roots, sets, least))
+    if not more.isEmpty():
+        roots = components(links.union(more), "a", "b")
     named = (classes.select("cls", "first").join(roots.withColumnRenamed("node", "cls"), "cls", "left")
              .withColumn("root", F.coalesce("root", "cls")))
     least = named.groupBy("root").agg(F.min("first").alias("component_id"))
