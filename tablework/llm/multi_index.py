@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Vectors of one cell that one task compares at a time; larger cells are split.
 CHUNK = 20_000
+#: Fewest centroids of each half. With coarser cells a query would miss more near vectors.
+LEAST = 16
 
 
 @dataclass
@@ -82,15 +84,16 @@ def usable(vector: str) -> F.Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
-            k: int = 5, sample: int = 20_000, cell_rows: int = 200, share: float = 0.55) -> DataFrame:
+            k: int = 5, sample: int = 20_000, cell_rows: int = 200, share: float = 0.65) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``: (query_id, rank, key, score).
 
     Both hold ``key`` and ``vector``; a query doesn't find its own key. ``score`` is the
     cosine in double precision; ties go to the smaller key. Centroids come from at most
-    ``sample`` vectors; every vector is indexed, in cells of ``cell_rows`` on average.
-    A query sees cells with at least this ``share`` of all vectors: recall follows it, and
-    vectors without clear clusters need half of all for nine in ten neighbours. Of equal vectors only the
-    first ``k + 1`` keys can be in a result, so the others are left out beforehand.
+    ``sample`` vectors; every vector is indexed, in cells of ``cell_rows`` on average or
+    fewer. Up to five times ``cell_rows`` vectors are one cell, so each query sees them all.
+    Otherwise it sees cells with at least this ``share`` of all vectors: recall follows it, and
+    vectors without clear clusters need over half of all for nine in ten neighbours. Of equal
+    vectors only the first ``k + 1`` keys can be in a result, so the others are left out beforehand.
     Vectors that aren't ``usable``, or differ in length from most, take no part.
     """
     spark = vectors.sparkSession
@@ -104,7 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     learned = _matrix(vectors.where(fits).select(vector, F.xxhash64(key).alias("__h")).orderBy("__h").limit(sample)
                       .select(vector).toArrow().column(0)) if total else np.ones((1, 2))
     learned, half = _unit(learned), learned.shape[1] // 2
-    per_half = int(np.clip(np.sqrt(total / cell_rows), 1, min(1024, len(learned))))
+    per_half = int(min(max(np.sqrt(total / cell_rows), LEAST), 1024, len(learned))) if total > 5 * cell_rows else 1
     rng = np.random.default_rng(3)
     index = MultiIndex(_centroids(learned[:, :half], per_half, rng), _centroids(learned[:, half:], per_half, rng))
     shared = spark.sparkContext.broadcast(index)

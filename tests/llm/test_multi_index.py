@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
 
 from tablework.llm.multi_index import nearest
+from tablework.session import read_table
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -32,6 +36,20 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 5 * 30 and {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recall_on_tables_of_vectors_without_clusters(spark, size):
+    vectors = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], size), "embeddings").select("vec_id", "embedding")
+    rows = vectors.collect()
+    keys, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    asked = np.flatnonzero(keys % 10 == 0)
+    cosine = x[asked] @ x.T
+    cosine[np.arange(len(asked)), asked] = -np.inf
+    want = {(int(keys[q]), int(keys[j])) for q, c in zip(asked, cosine, strict=True) for j in np.argsort(-c)[:5]}
+    found = {(r.query_id, r.vec_id) for r in nearest(vectors, vectors.where("vec_id % 10 = 0")).collect()}
+    assert len(want & found) >= 0.92 * len(want)
+
+
 def test_few_and_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 1.0], "")], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1)]
