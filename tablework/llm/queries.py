@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablework.llm import textarrays as ta
 from tablework.llm.decontaminate import find_questions
+from tablework.llm.filter_audit import audit_filters, text_failures
 from tablework.llm.language import fit_language, identify_language
 from tablework.llm.multi_index import nearest
 from tablework.llm.near_copies import near_copies
@@ -96,3 +97,21 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without strings of 200 bytes that occur elsewhere too."""
     out = remove_repeats(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Documents that each filter removes. A copy of a smaller document fails filter E.
+FILTERS = {
+    "A": F.size("words") < 200,
+    "B": 100 * F.size(F.array_distinct("words")) < 50 * F.size("words"),
+    "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text"),
+    "D": F.col("text").rlike(r"[#$%&*|]"),
+}
+
+
+def filter_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order: short, repetitive, shouted
+    and marked texts, and copies."""
+    failed = text_failures(read_table(spark, tables_dir, "documents"), FILTERS, copy="E", keep=["source"])
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(failed.join(labels, "doc_id", "left"), "ABCDE", part="source", outcomes=["good", "toxic"])
