@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.components import saved
@@ -131,11 +131,11 @@ def audit_filters(rows: DataFrame, filters: Sequence[str], part: str = "part", o
     return counts.groupBy("part").applyInArrow(steps, schema)
 
 
-def text_failures(docs: DataFrame, rules: Mapping[str, Column], copy: str, key: str = "doc_id", text: str = "text",
+def text_failures(docs: DataFrame, rules: Mapping[str, str], copy: str, key: str = "doc_id", text: str = "text",
                   keep: Sequence[str] = ()) -> DataFrame:
     """(key, keep..., one boolean column per rule, ``copy``) for every document.
 
-    ``rules`` are expressions over ``text`` (a NULL is empty) and ``words``, its runs without
+    ``rules`` are SQL expressions over ``text`` (a NULL is empty) and ``words``, its runs without
     ASCII white space. ``copy`` is true where a smaller key has the identical text. A NULL key
     is no smaller than any other and its text never a copy; rows that repeat the smallest key
     are no copies either.
@@ -144,7 +144,7 @@ def text_failures(docs: DataFrame, rules: Mapping[str, Column], copy: str, key:
     words = F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " "), "")
     rows = docs.select(F.col(key).alias("__key"), *(F.col(c).alias(f"__keep_{c}") for c in keep), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("words", words).select(
-        "__key", *(f"__keep_{c}" for c in keep), *(rule.alias(name) for name, rule in rules.items()),
+        "__key", *(f"__keep_{c}" for c in keep), *(F.expr(rule).alias(name) for name, rule in rules.items()),
         F.unhex(F.sha2("text", 256)).alias("__text"))
     rows = saved(rows, "failures")
     # Joined by text and key, so that a text with very many copies is spread over all tasks.

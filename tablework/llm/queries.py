@@ -101,10 +101,10 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Documents that each filter removes. A copy of a smaller document fails filter E.
 FILTERS = {
-    "A": F.size("words") < 200,
-    "B": 100 * F.size(F.array_distinct("words")) < 50 * F.size("words"),
-    "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text"),
-    "D": F.col("text").rlike(r"[#$%&*|]"),
+    "A": "size(words) < 200",
+    "B": "100 * size(array_distinct(words)) < 50 * size(words)",
+    "C": "100 * regexp_count(text, '[A-Z]') > 2 * length(text)",
+    "D": "text rlike '[#$%&*|]'",
 }
 
 

@@ -9,7 +9,6 @@ from math import factorial
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablework.llm import chat_examples as chat
 from tablework.llm.filter_audit import audit_filters, neighbour_swaps, text_failures
@@ -62,7 +61,7 @@ def test_text_failures_tell_copies_from_first_texts(spark):
     # Keys repeat, are NULL and come in no order; another column is called like the words.
     rows = [(7, "a b a", 1), (3, "a b a", 1), (3, "a b a", 1), (None, "a b a", 1), (5, None, 1), (4, "", 1), (9, " \x0b\x85x", 1)]
     docs = spark.createDataFrame(rows, "id long, body string, words int")
-    rules = {"few": F.size("words") < 2, "twice": F.size(F.array_distinct("words")) < F.size("words")}
+    rules = {"few": "size(words) < 2", "twice": "size(array_distinct(words)) < size(words)"}
     got = text_failures(docs, rules, copy="copy", key="id", text="body", keep=["words"])
     assert got.columns == ["id", "words", "few", "twice", "copy"]
     assert sorted((tuple(r) for r in got.drop("words").collect()), key=str) == sorted([
