@@ -1,45 +1,54 @@
 """Arrays of JSON text: validation, explosion, schema inference and parsing.
 
-JSON is parsed by Spark's own ``try_parse_json`` / ``from_json``; the schema of a whole
-column is inferred by one distributed aggregation (``schema_of_variant_agg``), which is
-combined per task, so only a schema string reaches the driver.
+JSON is parsed by Spark's own ``from_json``, strictly and whatever the session's settings
+are. The schema of a whole column is inferred by one distributed aggregation
+(``schema_of_variant_agg``), which is combined per task, so only a schema string reaches
+the driver.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 # Leading JSON white space then an opening brace: the text is a JSON object if it parses.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# What Spark's reader accepts beyond the JSON standard.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(c: str | Column) -> Column:
-    """True when the text is valid JSON whose top-level value is an object; false for
-    NULL, malformed or non-object text.
+def json_fields(c: str | Column, *fields: str) -> Column:
+    """Top-level fields of a JSON object, as a struct of variants that keep their JSON types.
 
-    JSON parsers stop after the first value and ignore what follows. So the text is parsed
-    as the first of two items; only if nothing else stands beside it is the second item
-    where it should be. Keys may repeat.
+    NULL when the text is NULL, malformed or no object. Keys may repeat; the last value
+    counts. JSON parsers stop after the first value and ignore what follows, so the text is
+    parsed as one of two members, the other being its own hash: only if nothing else stands
+    beside the text is the hash where it should be.
     """
-    _allow_repeated_keys()
     col = _col(c)
-    two = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"~end"]')))
-    return F.coalesce(col.rlike(_OBJECT_START) & (F.try_variant_get(two, "$[1]", "string") == "~end"), F.lit(False))
+    mark = F.xxhash64(col)
+    both = F.concat(F.lit('{"v":'), col, F.lit(',"h":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(both, f"v STRUCT<{', '.join(f'`{f}`: VARIANT' for f in fields)}>, h BIGINT", _STRICT)
+    return F.when(col.rlike(_OBJECT_START) & (parsed["h"] == mark), parsed["v"])
+
 
+def json_type(variant: Column) -> Column:
+    """``text``, ``number``, or NULL for anything else."""
+    kind = F.schema_of_variant(variant)
+    return F.when(kind == "STRING", "text").when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), "number")
 
-def _allow_repeated_keys() -> None:
-    """JSON allows an object to repeat a key; the last value counts."""
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def is_json_object(c: str | Column) -> Column:
+    """True when the text is valid JSON whose top-level value is an object; false for
+    NULL, malformed or non-object text."""
+    return json_fields(c).isNotNull()
 
 
 def all_json_objects(arr: str | Column) -> Column:
@@ -50,10 +59,8 @@ def all_json_objects(arr: str | Column) -> Column:
 def json_string_field(c: str | Column, field: str) -> Column:
     """Value of a top-level text field of a JSON object; NULL when the text is not a
     valid object or the field is missing or not a JSON string."""
-    v = F.try_parse_json(_col(c))
-    member = F.try_variant_get(v, f"$.{field}", "variant")
-    return F.when(is_json_object(c) & (F.schema_of_variant(member) == F.lit("STRING")),
-                  F.try_variant_get(v, f"$.{field}", "string"))
+    member = json_fields(c, field)[field]
+    return F.when(json_type(member) == "text", F.try_variant_get(member, "$", "string"))
 
 
 def explode_outer(df: DataFrame, column: str, alias: str | None = None,
@@ -93,7 +100,14 @@ def infer_json_object_schema(df: DataFrame, column: str, is_array: bool = True)
     elements = df.select(F.explode(F.col(column)).alias("e")) if is_array else df.select(
         F.col(column).alias("e"))
     objects = elements.where(is_json_object("e")).select(F.try_parse_json("e").alias("v"))
-    row = objects.agg(F.schema_of_variant_agg("v").alias("s")).first()
+    # Objects may repeat a key. The caller's setting is put back once the schema is known.
+    conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        row = objects.agg(F.schema_of_variant_agg("v").alias("s")).first()
+    finally:
+        conf.set(name, before)
     if row is None or row["s"] is None or not row["s"].startswith("OBJECT<"):
         return None
     return variant_schema_to_ddl(row["s"])

@@ -55,8 +55,8 @@ def storefront_csv_roundtrip(spark: SparkSession, tables_dir: str, out_path: str
     header names and inferred types."""
     stores = read_table(spark, tables_dir, "storefronts")
     out_path = out_path or new_scratch_dir(spark, "storefront_csv")
-    csv_sink(stores, out_path, delimiter=",", mode="errorifexists")
-    return csv_scan(spark, out_path, multiline=True)
+    csv_sink(stores, out_path, delimiter=",", mode="errorifexists", null_value=NULL_MARK)
+    return csv_scan(spark, out_path, multiline=True, null_value=NULL_MARK)
 
 
 STOREFRONT_CSV_ROUNDTRIP_SQL = "SELECT * FROM storefronts"

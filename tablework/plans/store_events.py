@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.dates import (EPOCH_NTZ, MS_PER_DAY, MS_PER_MINUTE, as_date, date_range, to_local_time, utc_date,
                                        valid_offset)
-from tablework.functions.nested import explode_json, json_string_field, explode_outer
+from tablework.functions.nested import explode_json, explode_outer, json_fields, json_string_field
 from tablework.functions.text import split_camel_case, strip_newlines
 from tablework.operators import relational as rel
 from tablework.operators.stats import histogram
@@ -411,20 +411,20 @@ def shelf_position_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares of the shelf's items."""
     ev = spread_small_input(_events(spark, tables_dir).where(F.col("event_type") == "impression")
                             .select("payloads")).select(F.explode("payloads").alias("p"))
-    v = F.try_parse_json("p")
-    items = ev.select(F.when(F.col("p").rlike(r"^[ \t\r\n]*\{") & v.isNotNull(),
-                             F.try_variant_get(v, "$.shelf", "string")).alias("shelf"),
-                      F.try_variant_get(v, "$.pos", "bigint").alias("pos"))
+    ev = ev.select(json_fields("p", "shelf", "pos").alias("v"))
+    # A fraction stays one, so that only whole numbers match a bucket.
+    items = ev.select(F.try_variant_get("v.shelf", "$", "string").alias("shelf"),
+                      F.try_variant_get("v.pos", "$", "double").alias("pos"))
     items = items.where(F.col("shelf").isNotNull())
     return histogram(items, "pos", agg="count", lo=1, hi=10, by=["shelf"])
 
 
 SHELF_POSITION_HISTOGRAM_SQL = """
 WITH items AS (
-  SELECT json_extract_string(p, '$.shelf') AS shelf, TRY_CAST(json_extract(p, '$.pos') AS BIGINT) AS pos
+  SELECT json_extract_string(p, '$.shelf') AS shelf, TRY_CAST(json_extract(p, '$.pos') AS DOUBLE) AS pos
   FROM (SELECT unnest(payloads) AS p FROM store_events WHERE event_type = 'impression')
   WHERE json_valid(p) AND json_type(p) = 'OBJECT' AND json_extract_string(p, '$.shelf') IS NOT NULL),
-b AS (SELECT shelf, CASE WHEN pos BETWEEN 1 AND 10 THEN pos ELSE 11 END AS k FROM items)
+b AS (SELECT shelf, CASE WHEN pos BETWEEN 1 AND 10 AND pos = floor(pos) THEN pos::BIGINT ELSE 11 END AS k FROM items)
 SELECT shelf, CASE WHEN k <= 10 THEN k::VARCHAR ELSE '11+' END AS bucket, count(*) AS value,
        printf('%.3f', round_even(count(*) / sum(count(*)) OVER (PARTITION BY shelf), 3)) AS share
 FROM b GROUP BY shelf, k

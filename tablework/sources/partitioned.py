@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -24,23 +25,30 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def stored_values(spark: SparkSession, path: str, schema: StructType, column: str) -> set[Any]:
+    """Partition values of the table at ``path``, taken from its folder names."""
+    return {r[0] for r in read_partitioned(spark, path, schema).select(column).distinct().collect()}
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence[Any] = ()) -> None:
     """Write ``df`` partitioned by ``column``, replacing the partitions that it has rows for.
 
-    ``covered`` lists the values (dates or plain names) that this run speaks for: those stored earlier, but without
-    rows now, become empty. The rebalance hint gathers each value's rows into few files and
-    lets adaptive execution split a very large value over several tasks.
+    ``covered`` lists the values (dates or plain names) that this run speaks for: those
+    stored earlier, but without rows now, become empty. The input is computed once: which
+    values it has is counted while it is written. The rebalance hint gathers each value's
+    rows into few files and lets adaptive execution split a very large value over several
+    tasks.
     """
     spark = df.sparkSession
-    (df.hint("rebalance", column).write.mode("overwrite")
+    stale = stored_values(spark, path, df.schema, column).intersection(covered) if covered else set()
+    rows, seen = df, Observation()
+    if stale:
+        rows = df.observe(seen, *(F.count_if(F.col(column) == F.lit(v)).alias(f"v{i}") for i, v in enumerate(sorted(stale))))
+    (rows.hint("rebalance", column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-    if not covered:
+    if not stale:
         return
-    # Partition values come from folder names, so these reads open no data of other columns.
-    stored = {r[0] for r in read_partitioned(spark, path, df.schema).select(column).distinct().collect()}
-    stale = stored.intersection(covered)
-    if stale:
-        stale -= {r[0] for r in df.select(column).distinct().collect()}
     empty = spark.createDataFrame([], StructType([f for f in df.schema if f.name != column]))
-    for value in stale:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    for i, value in enumerate(sorted(stale)):
+        if not seen.get[f"v{i}"]:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
