@@ -42,6 +42,13 @@ def ms_to_ntz(ms: str | Column) -> Column:
     return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), F.expr(EPOCH_NTZ))
 
 
+def ntz_to_micros(c: str | Column) -> Column:
+    """Epoch microseconds of a ``TIMESTAMP_NTZ`` taken as UTC, whatever the session's zone."""
+    col = _col(c)
+    seconds = F.unix_date(col.cast("date")).cast("bigint") * 86_400 + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
+
+
 def utc_date(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))

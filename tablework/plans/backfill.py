@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import calendar
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tablework.functions.dates import as_date
-from tablework.sources.partitioned import read_partitioned, replace_partitions
+from tablework.plans.sql import StatementError
+from tablework.session import new_scratch_dir
+from tablework.sources.partitioned import read_partitioned, replace_partitions, stored_values
 
 STEPS = ("day", "week", "month")
 
@@ -101,3 +103,46 @@ def dated_range_filter(text_col: str, spans: list[tuple[_dt.date, _dt.date]]) ->
     lo = spans[0][0].isoformat()
     hi = spans[-1][1].isoformat()
     return (F.col(text_col) >= lo) & (F.col(text_col) < hi)
+
+
+def load_tables(spark: SparkSession, statements: Sequence[tuple[str, str]], schemas: Mapping[str, str],
+                start: str | _dt.date, end: str | _dt.date, step: str, root: str) -> dict[str, DataFrame]:
+    """Run a list of statements for one period after the other; return all target tables.
+
+    Each statement is ``(table, sql)``: a query whose rows are added to that table, with the
+    period's start bound as ``:period_start``. ``schemas`` gives the columns of every table;
+    tables lie in folders of ``root`` under their names, partitioned by ``period_start``.
+
+    Statements see the tables under their names, as they stand: everything from earlier
+    periods, and what this period has added so far. Rows of the same or later periods that an
+    earlier run has left are hidden and replaced, so running a load again leaves the tables the
+    same. A failing statement stops the run; the error names it and its period.
+    """
+    kinds = {name: StructType([StructField("period_start", DateType()), *StructType.fromDDL(ddl)]) for name, ddl in schemas.items()}
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in schemas}
+    stored = {name: stored_values(spark, paths[name], kinds[name], "period_start") for name in schemas}
+
+    def show(name: str, shown: Column) -> None:
+        read_partitioned(spark, paths[name], kinds[name]).where(shown).createOrReplaceTempView(name)
+
+    spans = periods(start, end, step)
+    for name in schemas if spans else ():
+        show(name, F.col("period_start") < F.lit(spans[0][0]))
+    for period, _ in spans:
+        added: set[str] = set()
+        for name, sql in statements:
+            try:
+                new = spark.sql(sql, args={"period_start": period} if ":period_start" in sql else None)
+                new = new.select(F.lit(period).alias("period_start"), *(F.col(f.name).cast(f.dataType) for f in kinds[name][1:]))
+                if name in added:
+                    # The partition is replaced whole, so its first rows are set aside and kept.
+                    first = new_scratch_dir(spark, name)
+                    spark.table(name).where(F.col("period_start") == F.lit(period)).write.parquet(first)
+                    new = spark.read.schema(new.schema).parquet(first).union(new)
+                replace_partitions(new, paths[name], "period_start", [period], stored[name])
+                added.add(name)
+                # This also stands for everything before the next period.
+                show(name, F.col("period_start") <= F.lit(period))
+            except Exception as exc:
+                raise StatementError(name, exc, period) from exc
+    return {name: read_partitioned(spark, paths[name], kinds[name]) for name in schemas}

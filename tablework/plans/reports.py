@@ -265,6 +265,40 @@ GROUP BY 1, 2
 """
 
 
+GROWTH_SCHEMAS = {"accounts": "account_id long",
+                  "weeks": "active_accounts long, new_accounts long, total_accounts long"}
+# Delivery days are text, so these bounds reach the scan.
+_THIS_WEEK = "dt >= CAST(:period_start AS STRING) AND dt < CAST(date_add(:period_start, 7) AS STRING)"
+GROWTH_STATEMENTS = [
+    ("accounts", f"SELECT DISTINCT account_id FROM store_events e WHERE {_THIS_WEEK} "
+                 "AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = e.account_id)"),
+    ("weeks", f"SELECT count(DISTINCT account_id) AS active_accounts, "
+              "(SELECT count(*) FROM accounts WHERE period_start = :period_start) AS new_accounts, "
+              f"(SELECT count(*) FROM accounts) AS total_accounts FROM store_events WHERE {_THIS_WEEK}"),
+]
+
+
+def account_growth_load(spark: SparkSession, tables_dir: str, start: str = "2026-06-01", end: str = "2026-08-31",
+                        root: str | None = None) -> DataFrame:
+    """Active, new and all accounts per week: each week first registers the accounts not seen
+    before, then sums up from the table just written."""
+    register_tables(spark, tables_dir, ["store_events"])
+    tables = bf.load_tables(spark, GROWTH_STATEMENTS, GROWTH_SCHEMAS, start, end, "week",
+                            root or new_scratch_dir(spark, "account_growth"))
+    return tables["weeks"].withColumnRenamed("period_start", "week_start")
+
+
+ACCOUNT_GROWTH_LOAD_SQL = """
+WITH e AS (SELECT account_id, DATE '2026-06-01' + (7 * ((dt::DATE - DATE '2026-06-01') // 7))::INTEGER AS w FROM store_events
+           WHERE dt::DATE >= DATE '2026-06-01' AND dt::DATE < DATE '2026-09-07'),
+w AS (SELECT unnest(generate_series(TIMESTAMP '2026-06-01', TIMESTAMP '2026-08-31', INTERVAL 7 DAY))::DATE AS w),
+f AS (SELECT account_id, min(w) AS w FROM e GROUP BY 1)
+SELECT w AS week_start, (SELECT count(DISTINCT account_id) FROM e WHERE e.w = w.w) AS active_accounts,
+       (SELECT count(*) FROM f WHERE f.w = w.w) AS new_accounts, (SELECT count(*) FROM f WHERE f.w <= w.w) AS total_accounts
+FROM w
+"""
+
+
 # ---------------------------------------------------------------------------
 # The scheduled SQL job runner.
 

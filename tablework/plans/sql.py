@@ -23,12 +23,15 @@ DEFAULT_AS_OF_ZONE = "America/Los_Angeles"
 
 
 class StatementError(RuntimeError):
-    """A statement of a load or report failed; ``label`` names it."""
+    """A statement of a load or report failed; ``label`` names it, and ``period`` the start
+    of the period that it ran for, if any."""
 
-    def __init__(self, label: str, cause: Exception):
-        super().__init__(f"statement {label!r} failed: {cause}")
+    def __init__(self, label: str, cause: Exception, period: _dt.date | None = None):
+        when = f" for the period from {period}" if period else ""
+        super().__init__(f"statement {label!r} failed{when}: {cause}")
         self.label = label
         self.cause = cause
+        self.period = period
 
 
 def sql_on_frame(spark: SparkSession, df: DataFrame, query: str, view: str = "df") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.dates import filter_since_week_cutoff, filter_trailing_months
@@ -226,3 +226,38 @@ SELECT date_trunc('month', modified_at)::DATE AS closed_month, count(*) AS ticke
        quantile_cont(modified_at::DATE - created_at::DATE, 0.9) AS p90_days
 FROM c GROUP BY 1
 """
+
+
+def ticket_daily_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team's open tickets at the end of each day, by state.
+
+    Each ticket is reduced to its last version of a day, which holds until the day of the next
+    one. Only the days on which a state gains or loses tickets are counted; the running sum of
+    these changes then stands for all days up to the next change.
+    """
+    since = F.coalesce("modified_at", "created_at")
+    versions = (_tickets(spark, tables_dir).where(since.isNotNull())
+                .groupBy("ticket_id", F.to_date(since).alias("day"))
+                .agg(F.max(F.struct(since.alias("since"), "state", "title", "component", "component_version")).alias("v")))
+    last = versions.agg(F.max("day").alias("__last"))
+    held = versions.select("day", "v.*", F.lead("day").over(Window.partitionBy("ticket_id").orderBy("day")).alias("until"))
+    held = team_tickets(held).withColumn("state", F.lower(F.trim("state"))).where("state <> 'closed'")
+    changes = (held.select("state", F.explode(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))).alias("c"))
+               .where("c.day is not null").groupBy("state", "c.day").agg(F.sum("c.n").alias("n")))
+    by_day = Window.partitionBy("state").orderBy("day")
+    running = changes.select("state", "day", F.sum("n").over(by_day).alias("tickets"), F.lead("day").over(by_day).alias("until"))
+    # The last day of the whole table is a single row.
+    running = running.where("tickets > 0").crossJoin(F.broadcast(last))
+    days = F.sequence("day", F.coalesce(F.date_sub("until", 1), "__last"))
+    return running.select(F.explode(days).alias("day"), "state", "tickets")
+
+
+TICKET_DAILY_BACKLOG_SQL = """
+WITH v AS (SELECT *, coalesce(modified_at, created_at) AS since FROM tickets),
+d AS (SELECT unnest(generate_series(min(since)::DATE::TIMESTAMP, max(since)::DATE::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM v),
+t AS (SELECT d.day, v.*, row_number() OVER (PARTITION BY d.day, ticket_id ORDER BY since DESC, state DESC, title DESC) AS rn
+      FROM d JOIN v ON v.since < d.day + 1)
+SELECT day, lower(trim(state)) AS state, count(*) AS tickets FROM t
+WHERE rn = 1 AND lower(trim(component)) = 'data ops' AND component_version = 'MR' AND lower(trim(state)) <> 'closed'
+GROUP BY 1, 2
+"""

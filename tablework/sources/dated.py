@@ -1,7 +1,7 @@
 """Date-partitioned Parquet datasets (``<root>/<col>=yyyy-MM-dd/``).
 
 Reads name the requested partitions, so Spark lists and scans only those folders; the
-plan shows them as ``PartitionFilters`` or as the only scanned paths.
+plan shows them as the only scanned paths.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +38,22 @@ def _restore_partition_text(df: DataFrame, partition_col: str, order: Sequence[s
     return df
 
 
+def _read_days(spark: SparkSession, root: str, days: Sequence[str], partition_col: str,
+               schema: StructType | str | None = None) -> DataFrame:
+    """The partitions of these days, as far as they exist; no other folder is listed."""
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    base = root.rstrip("/")
+    try:
+        return reader.parquet(f"{base}/{partition_col}={{{','.join(days)}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # None of the days exists: the dataset gives the columns, and no rows.
+        return reader.parquet(base).where(F.lit(False))
+
+
 def dataset_scan(spark: SparkSession, root: str, dates: Iterable[str | _dt.date] | None = None,
                  partition_col: str = "dt", schema: StructType | str | None = None,
                  columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,15 +64,10 @@ def dataset_scan(spark: SparkSession, root: str, dates: Iterable[str | _dt.date]
     ``dates`` the whole dataset is read, which also suits datasets with no date
     partitions. ``columns`` fixes the output column order.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(root)
-    if dates is not None:
-        wanted = sorted({_iso(d) for d in dates})
-        df = df.where(F.date_format(F.col(partition_col), "yyyy-MM-dd").isin(wanted)
-                      if dict(df.dtypes).get(partition_col) == "date"
-                      else F.col(partition_col).isin(wanted))
+    if dates is None:
+        df = (spark.read if schema is None else spark.read.schema(schema)).parquet(root)
+    else:
+        df = _read_days(spark, root, sorted({_iso(d) for d in dates}), partition_col, schema)
     return _restore_partition_text(df, partition_col, columns)
 
 
@@ -74,10 +86,7 @@ def range_scan(spark: SparkSession, root: str, dates: Sequence[str | _dt.date],
     if not days:
         raise ValueError("no dates requested")
     if skip_missing:
-        df = spark.read.parquet(root)
-        part = F.col(partition_col)
-        text = F.date_format(part, "yyyy-MM-dd") if dict(df.dtypes).get(partition_col) == "date" else part
-        df = df.where(text.isin(days))
+        df = _read_days(spark, root, days, partition_col)
     else:
         # Naming each partition folder makes a missing date fail the read.
         paths = [f"{root.rstrip('/')}/{partition_col}={d}" for d in days]

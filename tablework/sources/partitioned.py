@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -30,17 +30,21 @@ def stored_values(spark: SparkSession, path: str, schema: StructType, column: st
     return {r[0] for r in read_partitioned(spark, path, schema).select(column).distinct().collect()}
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence[Any] = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence[Any] = (),
+                       stored: Collection[Any] | None = None) -> None:
     """Write ``df`` partitioned by ``column``, replacing the partitions that it has rows for.
 
     ``covered`` lists the values (dates or plain names) that this run speaks for: those
-    stored earlier, but without rows now, become empty. The input is computed once: which
-    values it has is counted while it is written. The rebalance hint gathers each value's
+    stored earlier, but without rows now, become empty. ``stored`` names the values that the
+    table has, if the caller knows them. The input is computed once: which values it has is
+    counted while it is written. The rebalance hint gathers each value's
     rows into few files and lets adaptive execution split a very large value over several
     tasks.
     """
     spark = df.sparkSession
-    stale = stored_values(spark, path, df.schema, column).intersection(covered) if covered else set()
+    if covered and stored is None:
+        stored = stored_values(spark, path, df.schema, column)
+    stale = set(covered).intersection(stored or ())
     rows, seen = df, Observation()
     if stale:
         rows = df.observe(seen, *(F.count_if(F.col(column) == F.lit(v)).alias(f"v{i}") for i, v in enumerate(sorted(stale))))

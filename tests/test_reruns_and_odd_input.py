@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from test_event_load_streaming import MS0, T0, _drop_file, event
@@ -14,6 +15,7 @@ from tablework.plans import backfill, exports, reports, store_events, tickets
 from tablework.plans.event_load import EVENT_SCHEMA, load_events
 from tablework.sources.current_table import CurrentTable
 from tablework.sources.files import text_scan
+from tablework.sources.partitioned import replace_partitions
 from tablework.sources.scratch import stage_read, stage_write
 from tablework.sources.workbook import _number_text, read_workbooks
 from tablework.streaming import ingest
@@ -53,6 +55,45 @@ def test_days_loaded_one_by_one_hold_each_event_once(spark, tmp_root):
     assert sorted((r.event_id, r.dt) for r in events.collect()) == [(1, "2026-07-01"), (2, "2026-07-01"), (3, "2026-07-02")]
 
 
+def test_days_loaded_backwards_keep_the_first_delivery(spark, tmp_root):
+    stores = spark.createDataFrame([(1,)], "storefront_id int")
+    for name, rows in (("d1", [event(1)]), ("d2", [event(1, received_hours=24), event(3, received_hours=24)])):
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{tmp_root}/{name}")
+    for name in ("d2", "d1", "d2"):
+        events, _ = load_events(spark, f"{tmp_root}/{name}", stores, tmp_root + "/ev", tmp_root + "/q")
+    assert sorted((r.event_id, r.dt) for r in events.collect()) == [(1, "2026-07-01"), (3, "2026-07-02")]
+
+
+def test_partitioned_writes_compute_their_input_once(spark, tmp_root):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    rows = spark.range(100).select(F.udf(count, "long")("id").alias("id"), F.concat(F.lit("d"), F.col("id") % 4).alias("part"))
+    for load in (rows, rows.where("part <> 'd2'")):
+        seen.value = 0
+        replace_partitions(load, tmp_root + "/t", "part", ["d0", "d1", "d2", "d3", "d4"])
+        assert seen.value <= 100
+    left = {r.part: r["count"] for r in spark.read.parquet(tmp_root + "/t").groupBy("part").count().collect()}
+    assert left == {"d0": 25, "d1": 25, "d3": 25}
+
+
+def test_first_deliveries_take_time_in_line_with_the_rows():
+    # 40 small batches: sorting all kept rows for each would take 20 passes over them.
+    ids, passes = list(range(4000)), []
+    original = ingest._earliest
+    rows = [pa.record_batch({"event_id": ids[i:i + 100], "received_at": [0] * 100, "payloads": [["p"]] * 100}) for i in range(0, 4000, 100)]
+    try:
+        ingest._earliest = lambda table: passes.append(len(table)) or original(table)
+        out = pa.Table.from_batches(ingest.earliest_in_partition(iter(rows + rows[:3])))
+    finally:
+        ingest._earliest = original
+    assert sorted(out["event_id"].to_pylist()) == ids
+    assert sum(passes) < 5 * 4300
+
+
 def test_backfills_may_be_empty_and_forget_lost_rows(spark, tmp_root):
     count = lambda rows: rows.groupBy("period_start").agg(F.count("*").alias("n"))
     source = spark.createDataFrame([(dt.date(2026, 6, 1),), (dt.date(2026, 6, 2),)], "d date")
