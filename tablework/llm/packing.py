@@ -8,6 +8,7 @@ sequences so far, and whole classes of equal sequences are handled at once. The
 from __future__ import annotations
 
 import bisect
+import os
 import string
 import unicodedata
 import zlib
@@ -24,10 +25,12 @@ from tablework.operators.intervals import rank_within_groups
 from tablework.session import new_scratch_dir
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-#: Bytes of ids that a task gathers before it passes them on.
-MOST_BYTES = 1 << 25
-#: Words whose ids a task remembers, then starts anew.
-MOST_WORDS = 400_000
+#: Bytes of text that a task tokenises at once, and of ids that it gathers before it passes them on.
+TEXT_BYTES, ID_BYTES = 1 << 19, 1 << 22
+#: Bytes of words and ids that a task remembers, then starts anew. Longer words are forgotten at once.
+KNOWN_BYTES, LONG = 1 << 26, 100
+#: What Python needs for a remembered word, besides its letters and ids.
+_EACH = 150
 _MARKS = frozenset(string.punctuation)
 
 
@@ -41,7 +44,7 @@ class WordIds:
     """
 
     def __init__(self, tokenizer: object) -> None:
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.known, self.held = tokenizer, {}, 0
         vocabulary = tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -65,16 +68,20 @@ class WordIds:
         return [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def of(self, texts: Sequence[str | None]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        for i in range(0, len(texts), 100):
-            split = [_words(t) for t in texts[i:i + 100]]
-            new = set().union(*split).difference(self.known)
-            if new:
-                if len(self.known) + len(new) > MOST_WORDS:
-                    self.known, new = {}, set().union(*split)
-                self._learn(new)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+        """Little-endian 32-bit ids of each text. All words of ``texts`` are held at a time."""
+        split = [_words(t) for t in texts]
+        new = set().union(*split).difference(self.known)
+        if new and self.held > KNOWN_BYTES:
+            self.known, self.held, new = {}, 0, set().union(*split)
+        before = len(self.known)
+        if new:
+            self._learn(new)
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+        # Texts without spaces are words too; they hardly ever come again.
+        for word in [w for w in new if len(w) > LONG]:
+            del self.known[word]
+        self.held += (len(self.known) - before) * _EACH
 
 
 def _letters(word: str) -> bool:
@@ -107,22 +114,25 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", leng
         return ta.with_columns(batch.take(pa.array(row)), keep, {name: c for (name, _), c in zip(new, columns, strict=True)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task per core, so the tokenizer needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         words = WordIds(Tokenizer.from_file(tokenizer_file))
         for batch in batches:
             pieces, held = [], 0
-            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
-            for row, ids in enumerate(words.of(texts)):
-                ids += last
-                total = len(ids) // 4
-                for a in range(0, total, length):
-                    part = ids[4 * a:4 * (a + length)]
-                    pieces.append((row, a, len(part) // 4, zlib.crc32(part), total, part))
-                    held += len(part)
-                    if held >= MOST_BYTES:
-                        yield rows_of(batch, pieces)
-                        pieces, held = [], 0
+            texts = batch.column(batch.schema.get_field_index(text))
+            for first, stop, _, _ in ta.text_slices(texts, TEXT_BYTES):
+                for row, ids in enumerate(words.of(texts.slice(first, stop - first).to_pylist()), first):
+                    ids += last
+                    total = len(ids) // 4
+                    for a in range(0, total, length):
+                        part = ids[4 * a:4 * (a + length)]
+                        pieces.append((row, a, len(part) // 4, zlib.crc32(part), total, part))
+                        held += len(part)
+                        if held >= ID_BYTES:
+                            yield rows_of(batch, pieces)
+                            pieces, held = [], 0
             yield rows_of(batch, pieces)
 
     schema = docs.select(*keep).schema
