@@ -8,13 +8,13 @@ runner-up comes close, the answer is marked as not reliable.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,7 @@ from tablework.llm import textarrays as ta
 from tablework.llm.labelled import sample_rows, texts_of
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 PIECE_BYTES = 4096
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 #: Matches from four bytes on are worth more here than speed.
@@ -36,6 +36,18 @@ def words_only(text: str) -> bytes:
     return b" ".join(text.encode("utf-8", "replace").translate(_WORDS).split())
 
 
+def spread_excerpts(text: str, size: int, parts: int = 4) -> str:
+    """About ``size`` characters from evenly spread places of a text, from line starts on
+    where there are any. A shorter text is taken whole."""
+    if len(text) <= size:
+        return text
+    step, found = len(text) // parts, []
+    for begin in range(0, parts * step, step):
+        line = text.find("\n", begin, begin + step) + 1 if begin else 0
+        found.append(text[line or begin:][:size // parts])
+    return "\n".join(found)
+
+
 @dataclass
 class LanguageModel:
     """Sample text of each language, as raw dictionary content."""
@@ -74,14 +86,15 @@ class LanguageModel:
 def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                  docs_per_language: int = 60, sample_bytes: int = 1 << 16) -> LanguageModel:
     """Take ``sample_bytes`` of text for each language, in equal parts from at most
-    ``docs_per_language`` documents, so no single document fills a dictionary. Lines that
+    ``docs_per_language`` documents, so no single document fills a dictionary. Each part comes
+    from several places of its document. Lines that
     several of these documents share, such as licence notices, teach nothing."""
     chosen = sample_rows(docs, key, [lang], docs_per_language)
     share = sample_bytes // docs_per_language
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [(t or "")[:share * 3] for t in batch.column(0).to_pylist()]
+            cut = [spread_excerpts(t or "", share * 3) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(cut, pa.string()), batch.column(1)], names=["sample", "lang"])
 
     rows = sorted(texts_of(docs, chosen, key, text).mapInArrow(excerpts, "sample string, lang string").collect(),
