@@ -3,6 +3,9 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, tables_dir) and works on all
 documents that the step before has kept; ``run`` writes every result to the shared scratch
 folder and reads it back, so a lost executor costs one stage at most.
+
+NULL and empty texts are clean documents: they pass every stage and end as a piece that holds
+the end mark alone. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -28,14 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-copies; repeated rows count as copies too."""
-    extra = near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return (docs.join(extra, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "__text"]).select(*docs.columns))
+    """One document of each group of near-copies; repeated rows count as copies too.
+
+    Documents are told apart by id and text, so one whose id occurs twice doesn't go with its
+    namesake. Texts without words are copies of nothing but the same text under the same id.
+    """
+    docs = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    extra = near_copies(docs, key="__key").where(~F.col("kept")).select("__key").distinct()
+    return docs.join(extra, "__key", "left_anti").dropDuplicates(["__key"]).drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without benchmark questions."""
+    """Documents without benchmark questions. Rows with the same id are judged together."""
     leaks = find_questions(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,9 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """All documents, with secrets in their texts replaced by a mark."""
     found = find_secrets(docs, name="__secrets", keep_text=True)
     found = found.withColumn("text", redact("text", "__secrets"))
-    hidden = F.size("__secrets") > 0
-    return found.withColumn("n_chars", F.when(hidden, F.length("text").cast(docs.schema["n_chars"].dataType))
-                            .otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(F.size("__secrets") > 0, length).otherwise(F.col("n_chars")))
+    return found.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
