@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.dates import hm_to_minutes, minutes_to_hm
@@ -76,3 +76,35 @@ SELECT a.cal_key, a.slot_day, a.pos::INTEGER AS pos,
 FROM v a JOIN v b ON a.cal_key = b.cal_key AND a.slot_day = b.slot_day AND a.pos = b.pos
 WHERE a.owner = 'A' AND b.owner = 'B'
 """
+
+
+def calendar_free_slots(spark: SparkSession, tables_dir: str, day_start: int = 8 * 60, day_end: int = 18 * 60,
+                        least: int = 30) -> DataFrame:
+    """Gaps of at least ``least`` minutes within the working day that all calendars of a
+    meeting request share.
+
+    The hours outside the working day count as busy, so every gap lies between two merged
+    blocks. Unreadable slots, and those that don't end after their start, are left out; their
+    requests and days are not.
+    """
+    slots = _slots(spark, tables_dir)
+    outside = F.explode(F.array(F.struct(F.lit(0).alias("s"), F.lit(day_start).alias("e")),
+                                F.struct(F.lit(day_end).alias("s"), F.lit(24 * 60).alias("e"))))
+    closed = slots.select(*CALENDAR_KEYS).distinct().select(*CALENDAR_KEYS, outside.alias("o"))
+    busy = slots.where("end_min > start_min").select(*CALENDAR_KEYS, "start_min", "end_min").union(
+        closed.select(*CALENDAR_KEYS, "o.s", "o.e"))
+    blocks = merge_intervals(busy, CALENDAR_KEYS, "start_min", "end_min")
+    until = F.lead("start_min").over(Window.partitionBy(*CALENDAR_KEYS).orderBy("start_min"))
+    free = blocks.select(*CALENDAR_KEYS, F.col("end_min").alias("s"), until.alias("e")).where(F.col("e") - F.col("s") >= least)
+    return free.select(*CALENDAR_KEYS, minutes_to_hm("s").alias("start_hm"), minutes_to_hm("e").alias("end_hm"),
+                       (F.col("e") - F.col("s")).cast("int").alias("minutes"))
+
+
+CALENDAR_FREE_SLOTS_SQL = _PARSED_SQL + """,
+m AS (SELECT DISTINCT cal_key, slot_day, unnest(range(480, 1080)) AS t FROM busy_slots),
+f AS (SELECT *, t - row_number() OVER (PARTITION BY cal_key, slot_day ORDER BY t) AS gap FROM m
+      WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.cal_key = m.cal_key AND p.slot_day = m.slot_day AND p.e > p.s AND t >= p.s AND t < p.e))
+SELECT cal_key, slot_day, printf('%02d:%02d', min(t) // 60, min(t) % 60) AS start_hm,
+       printf('%02d:%02d', (max(t) + 1) // 60, (max(t) + 1) % 60) AS end_hm, count(*)::INTEGER AS minutes
+FROM f GROUP BY cal_key, slot_day, gap HAVING count(*) >= 30
+"""

@@ -11,7 +11,7 @@ from test_event_load_streaming import MS0, event
 
 from tablework.operators.asof import join_in_force
 from tablework.operators.pairs import count_together
-from tablework.plans import backfill, installs, provider_codes, reports, sellers, store_events, tickets
+from tablework.plans import backfill, calendars, installs, provider_codes, reports, sellers, store_events, tickets, visits
 from tablework.plans.event_load import EVENT_SCHEMA
 from tablework.plans.sql import StatementError
 
@@ -150,3 +150,23 @@ def test_followed_within_equals_a_search_per_fact(spark):
     for i, k, t, hit in out.collect():
         assert hit == any(a == k and t <= b <= t + 9 for a, b in later)
     assert out.select(F.count("*")).first()[0] == 200
+
+
+def test_visits_end_after_a_pause(spark, tmp_root):
+    minute = 60_000
+    at = [(1, 0), (2, 30), (2, 30), (3, 61), (4, 62)]
+    drop(spark, tmp_root, [{"event_id": i, "time_ms": MS0 + m * minute, "event_type": "install" if i % 2 else "view"} for i, m in at]
+         + [{"event_id": 5, "account_id": 8, "time_ms": MS0 + 30 * minute}, {"event_id": 6, "account_id": 8, "time_ms": MS0 + 60 * minute + 1}])
+    got = sorted((r.account_id, (r.started_ms - MS0) / minute, (r.ended_ms - MS0) // minute, r.events, r.apps, r.installs)
+                 for r in visits.store_visits(spark, tmp_root).collect())
+    assert got == [(8, 30.0, 30, 1, 1, 1), (8, 60 + 1 / minute, 60, 1, 1, 1), (99, 0.0, 30, 2, 1, 1), (99, 61.0, 62, 2, 1, 1)]
+
+
+def test_free_slots_lie_between_busy_ones(spark, tmp_root):
+    day = dt.date(2026, 8, 3)
+    busy = [("a", "7:30", "09:00"), ("a", " 9:20", "12:00"), ("a", "10:00", "11:00"), ("b", "9:00", None), ("b", "10:00", "10:00"),
+            ("c", "06:00", "17:31"), ("d", "08:30", "17:30")]
+    rows = [(i, key, "A", day, a, b) for i, (key, a, b) in enumerate(busy)]
+    spark.createDataFrame(rows, "slot_id long, cal_key string, owner string, slot_day date, start_hm string, end_hm string").write.parquet(tmp_root + "/busy_slots.parquet")
+    got = sorted((r.cal_key, r.start_hm, r.end_hm, r.minutes) for r in calendars.calendar_free_slots(spark, tmp_root).collect())
+    assert got == [("a", "12:00", "18:00", 360), ("b", "08:00", "18:00", 600), ("d", "08:00", "08:30", 30), ("d", "17:30", "18:00", 30)]
