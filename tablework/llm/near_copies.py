@@ -7,13 +7,11 @@ of similar sets. Documents that agree in a whole band of registers are compared:
 likelihood of their registers gives an estimate, and the full sets decide.
 
 Large groups need no comparison of all pairs. Where many documents share a band value, the
-most central ones lead and the others are compared with them; those linked to none stay and
-elect more leaders, until all have met one. Few documents are all compared with each other.
-
-A document may be linked to one that has left with its leader. The share that two sets don't
-have in common is a distance, so such a document is at most twice as far from that leader as
-a link allows. Those that lie so near, and aren't in the leader's component anyway, are
-compared with all documents linked to the leader.
+most central ones lead and the others are compared with them, which joins most copies of one
+text. What may still be missing are links between documents of different components. Two sets
+that share enough must share one of their rarest shingles: if shingles are ordered by how many
+of these documents hold them, the first common one comes early in both sets. Heavily edited
+copies begin with shingles of their own, so hardly any pairs of them are left to compare.
 """
 
 from __future__ import annotations
@@ -33,10 +31,10 @@ REGISTERS, BAND = 80, 4
 BASE, RATE, TOP = 1.02, 20.0, 3000
 #: Up to this many documents of one band value are all compared with each other.
 FEW = 32
-#: Of more documents, so many lead at first, and ``GROWTH`` times as many in each further round.
-LEADERS, GROWTH = 4, 16
-#: Documents on either side that one task compares at a time.
-BLOCK = 2000
+#: Of more documents, so many lead.
+LEADERS = 4
+#: Set sizes are matched in classes that grow by this factor.
+SIZES = 1.03
 #: How far an estimate may fall short of a similarity that it stands for.
 SLACK = 0.25
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -67,6 +65,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return out, np.searchsorted(text, np.arange(len(total) + 1))
 
 
+def set_hashes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of each whole set; 0 if it is empty."""
+    out, some = np.zeros(len(offsets) - 1, np.uint64), offsets[1:] > offsets[:-1]
+    if len(shingles):
+        out[some] = np.add.reduceat(ta.mix(shingles ^ np.uint64(0x1234567)), offsets[:-1][some]) | np.uint64(1)
+    return out.view(np.int64)
+
+
 def registers(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of registers for each non-empty set."""
     first = offsets[:-1][offsets[1:] > offsets[:-1]]
@@ -101,13 +107,12 @@ def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
             for first, stop, data, offsets in ta.text_slices(batch.column(1), 1 << 19):
                 sets, per_text = shingle_sets(data, offsets, words)
                 size = np.diff(per_text)
-                cls, values = np.zeros(len(size), np.uint64), np.zeros((len(size), REGISTERS), np.int16)
+                values = np.zeros((len(size), REGISTERS), np.int16)
                 if len(sets):
-                    cls[size > 0] = np.add.reduceat(ta.mix(sets ^ np.uint64(0x1234567)), per_text[:-1][size > 0]) | np.uint64(1)
                     values[size > 0] = registers(sets, per_text)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), REGISTERS).cast(pa.list_(pa.int16()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, stop - first), pa.array(size),
-                                                  pa.array(cls.view(np.int64)), lists],
+                                                  pa.array(set_hashes(sets, per_text)), lists],
                                                  names=[key, "n_shingles", "cls", "registers"])
 
     schema = docs.select(key).schema.add("n_shingles", "long").add("cls", "long").add("registers", ArrayType(ShortType()))
@@ -115,78 +120,66 @@ def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """(cls, shingles) of documents with columns ``cls`` and ``text``."""
+    """(cls, shingles) of documents with columns ``cls`` and ``text``, if that is the text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop, data, offsets in ta.text_slices(batch.column(1), 1 << 19):
                 sets, per_text = shingle_sets(data, offsets, words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, stop - first),
-                     pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), pa.array(sets.view(np.int64)))],
-                    names=["cls", "shingles"])
+                cls = batch.column(0).slice(first, stop - first)
+                lists = pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), pa.array(sets.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([cls, lists], names=["cls", "shingles"]).filter(
+                    pa.array(cls.to_numpy() == set_hashes(sets, per_text)))
 
     schema = docs.select("cls").schema.add("shingles", ArrayType(LongType()))
     return docs.select("cls", text).mapInArrow(run, schema)
 
 
 def _likely(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) with their ``likely`` similarity by registers, if it is ``least`` or more."""
+    """Pairs (a, b) whose likely similarity by registers is ``least`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                values = [b.column(i).flatten().to_numpy().reshape(-1, REGISTERS) for i in (6, 7)]
-                found = estimate(*values, b.column(4).to_numpy(), b.column(5).to_numpy())
-                yield pa.RecordBatch.from_arrays([*b.columns[:4], pa.array(found)], names=[
-                    "a", "b", "a_leads", "b_leads", "likely"]).filter(pa.array(found >= least))
+                values = [b.column(i).flatten().to_numpy().reshape(-1, REGISTERS) for i in (4, 5)]
+                found = estimate(*values, b.column(2).to_numpy(), b.column(3).to_numpy())
+                yield b.select(["a", "b"]).filter(pa.array(found >= least))
 
-    return pairs.select("a", "b", "a_leads", "b_leads", "n_a", "n_b", "r_a", "r_b").mapInArrow(
-        run, "a long, b long, a_leads boolean, b_leads boolean, likely double")
+    return pairs.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(run, "a long, b long")
 
 
-def _around_leaders(met: DataFrame, links: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of a document near a leader and one linked to that leader, if they share
-    a band and their likely similarity is ``least`` or more.
+def _between_components(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may share ``percent`` of their union.
 
-    ``met`` has each ``leader`` with the documents ``cls`` near it. Those in its component
-    already are left out.
+    ``members`` has the documents ``cls`` of each ``band``. No similar pair of different
+    components that meets in a band is left out: of the shingles that two similar sets share,
+    the rarest has so few before it, in either set, that enough can follow.
     """
-    of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    near = saved(met.join(of("leader"), "leader").join(of("cls"), "cls", "left")
-                 .where("leader_root <> coalesce(cls_root, cls)").select("leader", "cls").distinct(), "near")
-    linked = saved(links.select(F.col("a").alias("leader"), F.col("b").alias("cls"))
-                   .union(links.select(F.col("b").alias("leader"), F.col("a").alias("cls")))
-                   .join(near.select("leader").distinct(), "leader", "left_semi").distinct(), "linked")
-    blocks = lambda frame, name: frame.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-    grid = blocks(near, "rows").join(blocks(linked, "columns"), "leader")
-
-    def side(frame: DataFrame, own: str, other: str) -> DataFrame:
-        """Each document in its own block, once for every block of the other side."""
-        # New names, as both sides take these columns from one table.
-        values = sets.select("cls", F.col("n").alias(f"n_{own}"), F.col("r").alias(f"r_{own}"))
-        return (frame.join(grid, "leader").join(values, "cls")
-                .withColumn(own[:-1], F.pmod(F.xxhash64("cls"), own))
-                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                .select("leader", "row", "column", "cls", f"n_{own}", f"r_{own}"))
-
-    def compare(one: pa.Table, many: pa.Table) -> pa.Table:
-        (a, n_a, r_a), (b, n_b, r_b) = (
-            (t["cls"].to_numpy(), t[f"n_{own}"].to_numpy(), t[f"r_{own}"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS))
-            for t, own in ((one, "rows"), (many, "columns")))
-        found = [(a[:0], b[:0])]
-        for i in range(len(a) if len(b) else 0):
-            j = np.flatnonzero((r_b == r_a[i]).reshape(len(b), -1, BAND).all(axis=2).any(axis=1))
-            if len(j):
-                j = j[estimate(np.broadcast_to(r_a[i], (len(j), REGISTERS)), r_b[j], np.full(len(j), n_a[i]), n_b[j]) >= least]
-            found.append((np.full(len(j), a[i]), b[j]))
-        x, y = (np.concatenate(c) for c in zip(*found, strict=True))
-        return pa.table({"a": np.maximum(x, y), "b": np.minimum(x, y)})
-
-    keys = ["leader", "row", "column"]
-    return (side(near, "rows", "columns").groupBy(*keys)
-            .cogroup(side(linked, "columns", "rows").groupBy(*keys))
-            .applyInArrow(compare, "a long, b long").distinct())
+    placed = members.join(roots.withColumnRenamed("node", "cls"), "cls", "left").withColumn("root", F.coalesce("root", "cls"))
+    main = (placed.groupBy("band", "root").agg(F.count("*").alias("size"))
+            .groupBy("band").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("parts")))
+    # Of two components in a band, one at least isn't the band's main one.
+    apart = placed.join(main.where("parts > 1"), "band").groupBy("cls", "root").agg(F.max(F.expr("root <> main")).alias("apart"))
+    apart = saved(apart, "apart")
+    shingles = sets.join(apart, "cls", "left_semi").select("cls", F.explode("shingles").alias("s"))
+    often = shingles.groupBy("s").agg(F.count("*").alias("often")).where("often > 1")
+    shared = shingles.join(often, "s").groupBy("cls").agg(F.sort_array(F.collect_list(F.struct("often", "s"))).alias("shared"))
+    # Shingles that only one document has come first; they take places but match nothing.
+    first = shared.join(sets.select("cls", "n"), "cls").withColumn("own", F.col("n") - F.size("shared"))
+    early = F.expr(f"int(greatest(0, (100 - {percent}) * n div 100 + 1 - own))")
+    first = first.select("cls", "n", "own", F.posexplode(F.slice("shared", F.lit(1), early)).alias("at", "one"))
+    first = saved(first.join(apart, "cls").select("cls", "root", "apart", "n", (F.col("own") + F.col("at")).alias("at"), F.col("one.s").alias("s")), "early")
+
+    # The nearer two sizes are, the earlier the shingle must come; so sizes are part of the key.
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZES)) + 1e-9)
+    fits = lambda n, at, other: (n - at) * (100 + percent) >= percent * (n + other)
+    one, other = (first.select("s", *(F.col(c).alias(f"{c}_{x}") for c in ("cls", "root", "apart", "n", "at"))) for x in "ab")
+    reach = F.sequence(size_class(F.col("n_a") * percent / 100) - 1, size_class(F.col("n_a") * 100 / percent) + 1)
+    one = one.where("apart_a").withColumn("class", F.explode(reach))
+    one = one.where(fits(F.col("n_a"), F.col("at_a"), F.pow(F.lit(SIZES), F.col("class")) - 1))
+    met = one.join(other.withColumn("class", size_class(F.col("n_b"))), ["s", "class"]).where(
+        (F.col("root_a") != F.col("root_b")) & fits(F.col("n_a"), F.col("at_a"), F.col("n_b")) & fits(F.col("n_b"), F.col("at_b"), F.col("n_a")))
+    return saved(met.select(F.greatest("cls_a", "cls_b").alias("a"), F.least("cls_a", "cls_b").alias("b")).distinct(), "pairs")
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -214,48 +207,26 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     central = members.groupBy("cls").agg(F.sum("members").alias("central"))
     members = saved(members.select("band", "cls").join(central, "cls"), "bands")
     chosen = members.select("cls").distinct().join(classes, "cls")
-    texts = docs.select(F.col(key).alias("first"), text).join(chosen.select("first", "cls"), "first").dropDuplicates(["cls"])
-    sets = saved(_sets(texts, text, words).join(chosen.select("cls", "n", "r"), "cls"), "sets")
+    texts = docs.select(F.col(key).alias("first"), text).join(chosen.select("first", "cls"), "first")
+    # Rows may repeat, and several texts may have one key.
+    sets = saved(_sets(texts, text, words).dropDuplicates(["cls"]).join(chosen.select("cls", "n", "r"), "cls"), "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         full = (pairs.join(sets.select(F.col("cls").alias("a"), F.col("shingles").alias("s_a")), "a")
                 .join(sets.select(F.col("cls").alias("b"), F.col("shingles").alias("s_b")), "b"))
         return saved(full.where(similar(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"), "links")
 
-    least = percent / 100 - SLACK
-    links, met, leading = None, None, LEADERS
-    while True:
-        order = Window.partitionBy("band").orderBy(F.desc("central"), "cls")
-        sizes = members.groupBy("band").agg(F.count("*").alias("size"))
-        leaders = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(FEW, leading))
-                   .join(sizes, "band").where((F.col("size") <= FEW) | (F.col("rank") <= leading))
-                   .select("band", F.col("cls").alias("leader"), (F.col("size") > FEW).alias("leads")))
-        led = members.join(leaders, "band").where("cls <> leader")
-        pairs = (led.groupBy(F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b"))
-                 .agg(F.max(F.expr("leads and leader > cls")).alias("a_leads"),
-                      F.max(F.expr("leads and leader < cls")).alias("b_leads")))
-        known = sets.select(F.col("cls").alias("a"), F.col("n").alias("n_a"), F.col("r").alias("r_a"))
-        other = sets.select(F.col("cls").alias("b"), F.col("n").alias("n_b"), F.col("r").alias("r_b"))
-        # Of pairs with a leader, those at up to twice the distance of a link are kept too.
-        pairs = _likely(pairs.join(known, "a").join(other, "b"), min(least, 2 * percent / 100 - 1 - SLACK))
-        pairs = saved(pairs.where((F.col("likely") >= least) | F.col("a_leads") | F.col("b_leads")), "pairs")
-        new = linked(pairs.where(F.col("likely") >= least).select("a", "b"))
-        near = pairs.where("a_leads").select(F.col("a").alias("leader"), F.col("b").alias("cls")).union(
-            pairs.where("b_leads").select(F.col("b").alias("leader"), F.col("a").alias("cls")))
-        met = near if met is None else met.union(near)
-        links = new if links is None else links.union(new)
-        # Leaders have met everyone; whoever is linked to one belongs with it.
-        done = leaders.select("band", F.col("leader").alias("cls")).union(
-            led.select("band", "cls", F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b"))
-            .join(new, ["a", "b"], "left_semi").select("band", "cls"))
-        rest = members.join(done, ["band", "cls"], "left_anti")
-        several = rest.groupBy("band").agg(F.count("*").alias("left")).where("left > 1").select("band")
-        members, leading = saved(rest.join(several, "band").select("band", "cls", "central"), "bands"), leading * GROWTH
-        if members.isEmpty():
-            break
-
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    order = Window.partitionBy("band").orderBy(F.desc("central"), "cls")
+    leaders = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FEW).join(sizes, "band")
+               .where((F.col("size") <= FEW) | (F.col("rank") <= LEADERS)).select("band", F.col("cls").alias("leader")))
+    pairs = members.join(leaders, "band").where("cls <> leader").select(
+        F.greatest("cls", "leader").alias("a"), F.least("cls", "leader").alias("b")).distinct()
+    known, other = (sets.select(F.col("cls").alias(x), F.col("n").alias(f"n_{x}"), F.col("r").alias(f"r_{x}")) for x in "ab")
+    links = linked(saved(_likely(pairs.join(known, "a").join(other, "b"), percent / 100 - SLACK), "pairs"))
     roots = components(links, "a", "b")
-    more = linked(_around_leaders(met, links, roots, sets, least))
+    many = members.join(sizes.where(F.col("size") > FEW), "band").select("band", "cls")
+    more = linked(_between_components(many, roots, sets, percent))
     if not more.isEmpty():
         roots = components(links.union(more), "a", "b")
     named = (classes.select("cls", "first").join(roots.withColumnRenamed("node", "cls"), "cls", "left")
