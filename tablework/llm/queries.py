@@ -42,6 +42,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (ta.fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
+
 def language_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, from dictionaries without text of fold 1 of 3."""
     docs = read_table(spark, tables_dir, "documents")
@@ -61,12 +62,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards whose row counts are at most one apart."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = shuffle_into_shards(rows, 24, ["doc_id", "text_crc32", "size"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_into_shards(docs, 24, ["doc_id", "text"]).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Rows lie in source groups by their hash. One draw from the multivariate hypergeometric
 distribution says how many rows of each source group go to each target block, exactly as
 a uniform permutation of all rows would spread them. Each source group then permutes its
-rows and deals them out by these counts, and each block permutes what it receives.
+rows and deals them out by these counts, and each block permutes what it receives. Both are
+sorts by Spark, so whole rows move and a group may be larger than memory.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Fine groups whose counts come to the driver.
@@ -28,7 +29,6 @@ def communication_matrix(sources: np.ndarray, blocks: np.ndarray, seed: int) ->
         rest, total = int(n), int(left.sum())
         for j in np.flatnonzero(left):
             total -= int(left[j])
-            # numpy draws from up to 1e9 rows at once; larger tables are drawn in parts.
             take = _hypergeometric(rng, int(left[j]), total, rest)
             out[i, j] = take
             rest -= take
@@ -39,63 +39,64 @@ def communication_matrix(sources: np.ndarray, blocks: np.ndarray, seed: int) ->
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """Good ones among ``draws`` of ``good + bad``, by halves where numpy's bound is passed."""
-    if draws == 0 or good == 0:
-        return 0
-    if bad == 0:
-        return draws
+    """Good ones among ``draws`` of ``good + bad``."""
     if max(good, bad) < 10 ** 9:
         return int(rng.hypergeometric(good, bad, draws))
-    half_good, half_bad = good // 2, bad // 2
-    low, high = max(0, draws - (good + bad - half_good - half_bad)), min(draws, half_good + half_bad)
-    mean = draws * (half_good + half_bad) / (good + bad)
-    spread = np.sqrt(mean * (1 - mean / draws) * max(1 - draws / (good + bad), 0)) if draws else 0
-    first = int(np.clip(round(rng.normal(mean, spread)), low, high))
-    return _hypergeometric(rng, half_good, half_bad, first) + _hypergeometric(rng, good - half_good, bad - half_bad, draws - first)
-
-
-def shuffle_into_shards(rows: DataFrame, shards: int, order: Sequence[str], seed: int = 0,
-                        group_rows: int = 50_000, most_groups: int = 2048) -> DataFrame:
+    # numpy draws from fewer rows only. Here the distribution is summed up around its mean, as
+    # far as a double can tell the sum from 1.
+    share = good / (good + bad)
+    mean, spread = int(draws * share), int(12 * np.sqrt(draws * share * (1 - share))) + 40
+    x = np.arange(max(0, draws - bad, mean - spread), min(draws, good, mean + spread) + 1, dtype=np.float64)
+    step = np.log(good - x[:-1]) + np.log(draws - x[:-1]) - np.log(x[1:]) - np.log(bad - draws + x[1:])
+    chance = np.concatenate([[0.0], np.cumsum(step)])
+    below = np.cumsum(np.exp(chance - chance.max()))
+    return int(x[np.searchsorted(below, rng.random() * below[-1], side="right")])
+
+
+def shuffle_into_shards(rows: DataFrame, shards: int, order: Sequence[str], seed: int = 0, group_rows: int = 50_000,
+                        group_bytes: int = 32 << 20, most_groups: int = 2048) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (the row's place in its shard, from 0).
 
     Shard sizes differ by at most one row, and every assignment is equally likely. The
     columns ``order`` tell rows apart; rows equal in all of them are interchangeable, so a
-    task that runs again gives the same result. NULLs are ordinary values there. Tasks hold
-    about ``group_rows`` rows each, up to ``most_groups`` groups, beyond which groups grow.
-    Columns already called ``shard`` or ``slot`` are replaced.
+    task that runs again gives the same result. NULLs are ordinary values there. Tasks sort
+    about ``group_rows`` rows or ``group_bytes`` of text each, whichever is less, and more
+    where that takes over ``most_groups`` groups. An empty table stays empty. Columns already
+    called ``shard`` or ``slot`` are replaced.
     """
-    rows = rows.drop("shard", "slot").withColumn("__hash", F.xxhash64(F.lit(seed), *order))
-    fine = F.pmod("__hash", F.lit(FINE)).cast("int")
-    counts = np.zeros(FINE, np.int64)
-    for r in rows.groupBy(fine.alias("g")).count().collect():
-        counts[r["g"]] = r["count"]
+    rows = rows.drop("shard", "slot")
+    keep = rows.columns
+    fine = F.pmod(F.xxhash64(F.lit(seed), *order), F.lit(FINE)).cast("int")
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in rows.dtypes if kind in ("string", "binary")]
+    counts, size = np.zeros(FINE, np.int64), 0
+    for r in rows.groupBy(fine.alias("g")).agg(F.count("*").alias("n"), F.sum(sum(texts, F.lit(0).cast("long"))).alias("size")).collect():
+        counts[r["g"]] = r["n"]
+        size += r["size"]
     total = int(counts.sum())
-    sources = int(np.clip(-(-total // group_rows), 1, most_groups))
-    source_of = np.arange(FINE) * sources // FINE
-    per_shard = int(np.clip(-(-total // (group_rows * shards)), 1, max(1, most_groups // shards)))
+    groups = max(-(-total // group_rows), -(-size // group_bytes), 1)
+    sources, per_shard = min(groups, most_groups), max(1, min(-(-groups // shards), most_groups // shards))
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     blocks = np.concatenate([n // per_shard + (np.arange(per_shard) < n % per_shard) for n in shard_sizes])
-    first_slot = np.concatenate([np.cumsum(b) - b for b in blocks.reshape(shards, per_shard)])
-    matrix = communication_matrix(np.bincount(source_of, counts, sources).astype(np.int64), blocks, seed)
-    shared = rows.sparkSession.sparkContext.broadcast((matrix, first_slot))
-
-    def permuted(table: pa.Table, *which: int) -> pa.Table:
-        table = table.take(pa.compute.sort_indices(table, [(c, "ascending") for c in ("__hash", *order)]))
-        return table.take(pa.array(np.random.default_rng([seed, *which]).permutation(len(table))))
-
-    def deal(key: tuple, table: pa.Table) -> pa.Table:
-        source = key[0].as_py()
-        block = np.repeat(np.arange(len(blocks), dtype=np.int32), shared.value[0][source])
-        return permuted(table.drop_columns("__source"), 1, source).append_column("__block", pa.array(block))
-
-    def place(key: tuple, table: pa.Table) -> pa.Table:
-        block = key[0].as_py()
-        out = permuted(table.drop_columns("__block"), 2, block).drop_columns("__hash")
-        slot = shared.value[1][block] + np.arange(len(out))
-        return (out.append_column("shard", pa.array(np.full(len(out), block // per_shard, np.int32)))
-                .append_column("slot", pa.array(slot)))
-
-    dealt = rows.withColumn("__source", F.expr(f"cast(pmod(__hash, {FINE}) * {sources} div {FINE} as int)"))
-    dealt = dealt.groupBy("__source").applyInArrow(deal, rows.select("*").schema.add("__block", "integer"))
-    schema = rows.drop("__hash").schema.add("shard", "integer").add("slot", "long")
-    return dealt.groupBy("__block").applyInArrow(place, schema)
+    held = np.bincount(np.arange(FINE) * sources // FINE, counts, sources).astype(np.int64)
+    # Rows are numbered by source, then by their place in it; blocks by shard.
+    first_row = np.cumsum(held) - held
+    first_slot = (np.cumsum(blocks) - blocks) - np.repeat(np.cumsum(shard_sizes) - shard_sizes, per_shard)
+    shared = rows.sparkSession.sparkContext.broadcast(
+        (first_row, np.cumsum(communication_matrix(held, blocks, seed)), first_slot))
+
+    @F.pandas_udf("int")
+    def block_of(source: pd.Series, place: pd.Series) -> pd.Series:
+        first, ends, slots = shared.value
+        return pd.Series(np.searchsorted(ends, first[source] + place, side="right") % len(slots))
+
+    @F.pandas_udf("long")
+    def slot_of(block: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[2][block] + place)
+
+    def place_in(group: str, turn: int) -> Column:
+        """Each row's place, from 0, in a permutation of its group."""
+        return F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), F.lit(turn), *order), *order)) - 1
+
+    dealt = rows.withColumn("__source", F.floor(fine * sources / FINE).cast("int")).withColumn("__place", place_in("__source", 1))
+    dealt = dealt.select(*keep, block_of("__source", "__place").alias("__block")).withColumn("__place", place_in("__block", 2))
+    return dealt.select(*keep, F.floor(F.col("__block") / per_shard).cast("int").alias("shard"), slot_of("__block", "__place").alias("slot"))
