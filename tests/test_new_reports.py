@@ -162,6 +162,16 @@ def test_visits_end_after_a_pause(spark, tmp_root):
     assert got == [(8, 30.0, 30, 1, 1, 1), (8, 60 + 1 / minute, 60, 1, 1, 1), (99, 0.0, 30, 2, 1, 1), (99, 61.0, 62, 2, 1, 1)]
 
 
+def test_visits_count_events_of_several_apps_once(spark, tmp_root):
+    drop(spark, tmp_root, [{"event_id": 1, "time_ms": MS0 + i * 1_700_000, "app_id": a, "event_type": t}
+                           for i, (a, t) in enumerate([(7, "view"), (8, "install"), (7, "install"), (9, "view")])])
+    got = visits.store_visits(spark, tmp_root)
+    assert [tuple(r) for r in got.collect()] == [(99, MS0, MS0 + 5_100_000, 1, 3, 1)]
+    # Tasks stay small: rows aren't copied for each count, and partitions aren't merged before the join.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_free_slots_lie_between_busy_ones(spark, tmp_root):
     day = dt.date(2026, 8, 3)
     busy = [("a", "7:30", "09:00"), ("a", " 9:20", "12:00"), ("a", "10:00", "11:00"), ("b", "9:00", None), ("b", "10:00", "10:00"),
